@@ -39,8 +39,11 @@ def normalize_symbol(c: Column | str) -> Column:
 
 
 def parse_date_text(c: Column | str) -> Column:
-    """First ten characters read as ``yyyy-MM-dd``; NULL when unreadable."""
-    return F.try_to_date(F.substring(_col(c), 1, 10), "yyyy-MM-dd")
+    """First ten characters read as an ISO date (``yyyy-MM-dd``); NULL when unreadable.
+
+    A cast, rather than a pattern parse, keeps this inside generated code.
+    """
+    return F.substring(_col(c), 1, 10).try_cast("date")
 
 
 def parse_date_strict(c: Column | str) -> Column:

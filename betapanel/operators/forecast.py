@@ -33,6 +33,12 @@ class ForecastError(RuntimeError):
     """A series could not be fitted and errors are not to be skipped."""
 
 
+def default_as_of(bars: DataFrame) -> _dt.date:
+    """The day after the newest bar, so a data set trains on its own recent history."""
+    newest = bars.agg(F.max("date")).first()[0]
+    return (newest or _dt.date.today()) + _dt.timedelta(days=1)
+
+
 def training_window(volatility: DataFrame, as_of: _dt.date | str,
                     train_days: int = DEFAULT_TRAIN_DAYS) -> DataFrame:
     """Non-NULL betas dated on or after ``as_of - train_days``; no upper bound.

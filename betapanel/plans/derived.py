@@ -1,63 +1,91 @@
-"""Lazily composed tables derived from the inputs, without writing anything.
-
-These are the relations the marts are defined over. Jobs in
-:mod:`betapanel.plans.jobs` build the same relations but publish each one as a
-table and read it back, which cuts the lineage between stages.
+"""Tables derived from the inputs, composed lazily without publishing anything.
+
+These are the relations the marts are defined over. A query that reads one
+relation several times (the checks read every table, the combined mart reads
+the volatility mart twice) names it in ``reuse``: that stage is checkpointed
+once to the session's checkpoint folder, which also cuts the lineage, and every
+later stage builds on the stored copy. Jobs in :mod:`betapanel.plans.jobs`
+publish the same relations as tables instead.
 """
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 
 from betapanel.operators import forecast, ingest, regime, returns, risk
 from betapanel.plans.inputs import Inputs
 
-
-def bars(inp: Inputs) -> DataFrame:
-    """The cleaned ingest batch: what the raw bars table holds after an ingest."""
-    return ingest.ingest_batch(inp.quotes(), inp.requests())
-
-
-def clean(inp: Inputs) -> DataFrame:
-    return returns.clean_bars(bars(inp))
-
-
-def daily(inp: Inputs) -> DataFrame:
-    return returns.daily_returns(clean(inp))
-
-
-def volatility(inp: Inputs, keep_weight: bool = False) -> DataFrame:
-    return risk.sector_volatility(daily(inp), inp.seed(), keep_weight=keep_weight)
-
-
-def horizon(inp: Inputs) -> DataFrame:
-    return returns.horizon_return(clean(inp))
-
-
-def risk_reward(inp: Inputs) -> DataFrame:
-    return risk.risk_reward(horizon(inp), volatility(inp), inp.seed())
-
-
-def market_regime(inp: Inputs) -> DataFrame:
-    return regime.market_regime(volatility(inp))
-
-
-def predictions(inp: Inputs) -> DataFrame:
-    return forecast.forecast_normalize(inp.forecast_raw())
-
-
-def combined(inp: Inputs) -> DataFrame:
-    return forecast.forecast_combined(volatility(inp), predictions(inp), inp.seed())
-
-
-def published_tables(inp: Inputs) -> dict[str, DataFrame]:
-    """Every table the quality checks cover, under its published name."""
-    return {
-        "sector_metadata": inp.seed(),
-        "stg_market_data": clean(inp),
-        "int_daily_returns": daily(inp),
-        "mart_sector_volatility": volatility(inp),
-        "mart_market_regime": market_regime(inp),
-        "mart_risk_reward_scatter": risk_reward(inp),
-        "mart_forecast_combined": combined(inp),
-    }
+ALL_STAGES = ("bars", "clean", "daily", "volatility", "horizon", "risk_reward", "market_regime",
+              "combined")
+
+
+class Derived:
+    """Lazily built stages of the mart pipeline over one data folder."""
+
+    def __init__(self, inp: Inputs, reuse: tuple[str, ...] = ()):
+        self.inp = inp
+        self.reuse = set(ALL_STAGES if reuse == ("all",) else reuse)
+
+    def _keep(self, name: str, df: DataFrame) -> DataFrame:
+        return df.checkpoint() if name in self.reuse else df
+
+    @cached_property
+    def seed(self) -> DataFrame:
+        return self.inp.seed()
+
+    @cached_property
+    def bars(self) -> DataFrame:
+        """The cleaned ingest batch: what the raw bars table holds after an ingest."""
+        return self._keep("bars", ingest.ingest_batch(self.inp.quotes(), self.inp.requests()))
+
+    @cached_property
+    def clean(self) -> DataFrame:
+        return self._keep("clean", returns.clean_bars(self.bars))
+
+    @cached_property
+    def daily(self) -> DataFrame:
+        return self._keep("daily", returns.daily_returns(self.clean))
+
+    @cached_property
+    def volatility_weighted(self) -> DataFrame:
+        """The volatility mart with the seed weight behind each impact."""
+        return self._keep("volatility", risk.sector_volatility(self.daily, self.seed, keep_weight=True))
+
+    @cached_property
+    def volatility(self) -> DataFrame:
+        return self.volatility_weighted.drop("approx_weight_pct")
+
+    @cached_property
+    def horizon(self) -> DataFrame:
+        return self._keep("horizon", returns.horizon_return(self.clean))
+
+    @cached_property
+    def risk_reward(self) -> DataFrame:
+        return self._keep("risk_reward", risk.risk_reward(self.horizon, self.volatility, self.seed))
+
+    @cached_property
+    def market_regime(self) -> DataFrame:
+        return self._keep("market_regime", regime.market_regime(self.volatility))
+
+    @cached_property
+    def predictions(self) -> DataFrame:
+        return forecast.forecast_normalize(self.inp.forecast_raw())
+
+    @cached_property
+    def combined(self) -> DataFrame:
+        return self._keep("combined", forecast.forecast_combined(self.volatility, self.predictions, self.seed))
+
+    def published_tables(self, names: tuple[str, ...] | None = None) -> dict[str, DataFrame]:
+        """Tables the quality checks cover, under their published names (all by default)."""
+        stage = {
+            "sector_metadata": "seed",
+            "stg_market_data": "clean",
+            "int_daily_returns": "daily",
+            "mart_sector_volatility": "volatility",
+            "mart_market_regime": "market_regime",
+            "mart_risk_reward_scatter": "risk_reward",
+            "mart_forecast_combined": "combined",
+        }
+        return {name: getattr(self, attr) for name, attr in stage.items() if names is None or name in names}

@@ -205,14 +205,16 @@ def refresh_downstream(store: TableStore, bars: DataFrame, volatility: DataFrame
 
 
 def refresh_marts(store: TableStore, landed: DataFrame, requests: DataFrame, seed: DataFrame,
-                  as_of: _dt.date | str, on_violation: str = "raise") -> DataFrame:
+                  as_of: _dt.date | str | None = None, on_violation: str = "raise") -> DataFrame:
     """Every mart from landed quotes and the seed, with forecasts and all checks.
 
     Fails before any table is replaced when the benchmark has no bars. The
     volatility mart is written once and read back by everything after it.
+    ``as_of`` defaults to the day after the newest bar.
     """
     bars = ingest_bars(store, landed, requests, require_benchmark=BENCHMARK)
     n_bench = benchmark_rows(bars)
+    as_of = as_of or forecast.default_as_of(bars)
     seed_t = seed_load(store, seed)
     clean = store.replace(CLEAN, returns.clean_bars(bars))
     daily = store.replace(RETURNS, returns.daily_returns(clean))

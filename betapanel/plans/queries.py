@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from betapanel.operators import forecast, ingest, quality, regime, returns, risk
-from betapanel.plans import derived, jobs
+from betapanel.plans import jobs
+from betapanel.plans.derived import Derived
 from betapanel.plans.inputs import Inputs
 from betapanel.sources.tables import default_store
 
@@ -95,7 +96,7 @@ def check_no_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key counts of the parsed landings and of the ingested raw bars."""
     inp = Inputs(spark, data_dir)
     stage = ingest.coerce_types(inp.quotes()).filter(F.col("date").isNotNull())
-    return quality.check_no_duplicates(stage, derived.bars(inp))
+    return quality.check_no_duplicates(stage, Derived(inp).bars)
 
 
 def quote_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,133 +122,125 @@ def seed_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    return derived.clean(Inputs(spark, data_dir))
+    return Derived(Inputs(spark, data_dir)).clean
 
 
 def previous_close(spark: SparkSession, data_dir: str) -> DataFrame:
-    return returns.previous_close(derived.clean(Inputs(spark, data_dir)))
+    return returns.previous_close(Derived(Inputs(spark, data_dir)).clean)
 
 
 def lagged_close(spark: SparkSession, data_dir: str) -> DataFrame:
-    return returns.lagged_close(derived.clean(Inputs(spark, data_dir)))
+    return returns.lagged_close(Derived(Inputs(spark, data_dir)).clean)
 
 
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return derived.daily(Inputs(spark, data_dir))
+    return Derived(Inputs(spark, data_dir)).daily
 
 
 def horizon_return(spark: SparkSession, data_dir: str) -> DataFrame:
-    return derived.horizon(Inputs(spark, data_dir))
+    return Derived(Inputs(spark, data_dir)).horizon
 
 
 def bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return risk.bar_gaps(derived.bars(Inputs(spark, data_dir)))
+    return risk.bar_gaps(Derived(Inputs(spark, data_dir), reuse=("bars",)).bars)
 
 
 def benchmark_align(spark: SparkSession, data_dir: str) -> DataFrame:
-    return risk.benchmark_align(derived.daily(Inputs(spark, data_dir)))
+    return risk.benchmark_align(Derived(Inputs(spark, data_dir)).daily)
 
 
 def rolling_moments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return risk.rolling_moments(risk.benchmark_align(derived.daily(Inputs(spark, data_dir))))
+    return risk.rolling_moments(risk.benchmark_align(Derived(Inputs(spark, data_dir)).daily))
 
 
 def rolling_covariance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return risk.rolling_covariance(derived.daily(Inputs(spark, data_dir)))
+    return risk.rolling_covariance(Derived(Inputs(spark, data_dir)).daily)
 
 
 def rolling_beta(spark: SparkSession, data_dir: str) -> DataFrame:
-    return risk.rolling_beta(derived.daily(Inputs(spark, data_dir)))
+    return risk.rolling_beta(Derived(Inputs(spark, data_dir)).daily)
 
 
 def weighted_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    inp = Inputs(spark, data_dir)
-    return risk.weighted_impact(risk.rolling_beta(derived.daily(inp)), inp.seed()).select(
+    d = Derived(Inputs(spark, data_dir))
+    return risk.weighted_impact(risk.rolling_beta(d.daily), d.seed).select(
         "symbol", "date", "rolling_beta", "approx_weight_pct", "weighted_impact")
 
 
 def sector_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """The volatility mart over freshly ingested bars."""
-    return derived.volatility(Inputs(spark, data_dir))
+    return Derived(Inputs(spark, data_dir)).volatility
 
 
 def sector_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
-    inp = Inputs(spark, data_dir)
-    return risk.sector_enrich(derived.bars(inp), inp.seed())
+    d = Derived(Inputs(spark, data_dir))
+    return risk.sector_enrich(d.bars, d.seed)
 
 
 def risk_attach(spark: SparkSession, data_dir: str) -> DataFrame:
-    inp = Inputs(spark, data_dir)
-    return risk.risk_attach(derived.horizon(inp), derived.volatility(inp))
+    d = Derived(Inputs(spark, data_dir), reuse=("clean",))
+    return risk.risk_attach(d.horizon, d.volatility)
 
 
 def risk_reward(spark: SparkSession, data_dir: str) -> DataFrame:
-    return derived.risk_reward(Inputs(spark, data_dir))
+    return Derived(Inputs(spark, data_dir), reuse=("clean",)).risk_reward
 
 
 # --- regime and roll-ups -------------------------------------------------------
 
 
 def basket_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    return regime.basket_average(derived.volatility(Inputs(spark, data_dir)))
+    return regime.basket_average(Derived(Inputs(spark, data_dir)).volatility)
 
 
 def cross_section_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return regime.cross_section_mean(derived.volatility(Inputs(spark, data_dir)))
+    return regime.cross_section_mean(Derived(Inputs(spark, data_dir)).volatility)
 
 
 def sentiment_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    return regime.sentiment_spread(derived.volatility(Inputs(spark, data_dir)))
+    return regime.sentiment_spread(Derived(Inputs(spark, data_dir)).volatility)
 
 
 def bubble_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    return regime.bubble_ratio(derived.volatility(Inputs(spark, data_dir)))
+    return regime.bubble_ratio(Derived(Inputs(spark, data_dir)).volatility)
 
 
 def market_regime(spark: SparkSession, data_dir: str) -> DataFrame:
-    return derived.market_regime(Inputs(spark, data_dir))
+    return Derived(Inputs(spark, data_dir)).market_regime
 
 
 def sector_beta_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return regime.sector_beta_matrix(derived.volatility(Inputs(spark, data_dir)))
+    return regime.sector_beta_matrix(Derived(Inputs(spark, data_dir)).volatility)
 
 
 def sector_risk_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return regime.sector_risk_contribution(derived.volatility(Inputs(spark, data_dir), keep_weight=True))
+    return regime.sector_risk_contribution(Derived(Inputs(spark, data_dir)).volatility_weighted)
 
 
 def index_risk_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    return regime.index_risk_by_date(derived.volatility(Inputs(spark, data_dir), keep_weight=True))
+    return regime.index_risk_by_date(Derived(Inputs(spark, data_dir)).volatility_weighted)
 
 
 def latest_risk_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return regime.latest_risk_snapshot(derived.risk_reward(Inputs(spark, data_dir)))
+    return regime.latest_risk_snapshot(Derived(Inputs(spark, data_dir), reuse=("clean",)).risk_reward)
 
 
 def investment_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return regime.investment_type_mix(derived.risk_reward(Inputs(spark, data_dir)))
+    return regime.investment_type_mix(Derived(Inputs(spark, data_dir), reuse=("clean",)).risk_reward)
 
 
 # --- forecasting ---------------------------------------------------------------
 
 
-def default_as_of(bars: DataFrame) -> _dt.date:
-    """The day after the newest bar: a data set trains on its own recent history."""
-    newest = bars.agg(F.max("date")).first()[0]
-    return (newest or _dt.date.today()) + _dt.timedelta(days=1)
-
-
 def training_window(spark: SparkSession, data_dir: str, as_of: _dt.date | str | None = None) -> DataFrame:
-    inp = Inputs(spark, data_dir)
-    as_of = as_of or default_as_of(derived.bars(inp))
-    return forecast.training_window(derived.volatility(inp), as_of)
+    d = Derived(Inputs(spark, data_dir), reuse=("bars",))
+    return forecast.training_window(d.volatility, as_of or forecast.default_as_of(d.bars))
 
 
 def beta_forecast_train(spark: SparkSession, data_dir: str, as_of: _dt.date | str | None = None) -> DataFrame:
     """Store the training rows and one fitted beta model per instrument."""
-    inp = Inputs(spark, data_dir)
-    as_of = as_of or default_as_of(derived.bars(inp))
-    model = jobs.beta_forecast_train(default_store(spark), derived.volatility(inp), as_of)
+    d = Derived(Inputs(spark, data_dir), reuse=("bars",))
+    model = jobs.beta_forecast_train(default_store(spark), d.volatility, as_of or forecast.default_as_of(d.bars))
     return model.select("symbol", "n_points", "first_date", "last_date")
 
 
@@ -258,67 +251,69 @@ def beta_forecast_predict(spark: SparkSession, data_dir: str, as_of: _dt.date |
 
 
 def forecast_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
-    return derived.predictions(Inputs(spark, data_dir))
+    return Derived(Inputs(spark, data_dir)).predictions
 
 
 def last_observation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecast.last_observation(derived.volatility(Inputs(spark, data_dir)))
+    return forecast.last_observation(Derived(Inputs(spark, data_dir)).volatility)
 
 
 def history_seam(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecast.history_seam(derived.volatility(Inputs(spark, data_dir)))
+    return forecast.history_seam(Derived(Inputs(spark, data_dir)).volatility)
 
 
 def forecast_after_seam(spark: SparkSession, data_dir: str) -> DataFrame:
-    inp = Inputs(spark, data_dir)
-    return forecast.forecast_after_seam(derived.volatility(inp), derived.predictions(inp), inp.seed())
+    d = Derived(Inputs(spark, data_dir))
+    return forecast.forecast_after_seam(d.volatility, d.predictions, d.seed)
 
 
 def forecast_combined(spark: SparkSession, data_dir: str) -> DataFrame:
-    return derived.combined(Inputs(spark, data_dir))
+    return Derived(Inputs(spark, data_dir), reuse=("volatility",)).combined
 
 
 def check_forecast_after_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    inp = Inputs(spark, data_dir)
-    return forecast.check_forecast_after_history(derived.volatility(inp), derived.predictions(inp))
+    d = Derived(Inputs(spark, data_dir))
+    return forecast.check_forecast_after_history(d.volatility, d.predictions)
 
 
 def stale_prediction_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    inp = Inputs(spark, data_dir)
-    return forecast.stale_prediction_report(derived.volatility(inp), derived.predictions(inp))
+    d = Derived(Inputs(spark, data_dir))
+    return forecast.stale_prediction_report(d.volatility, d.predictions)
 
 
 # --- quality -------------------------------------------------------------------
 
 
+def _checked(spark: SparkSession, data_dir: str) -> Derived:
+    return Derived(Inputs(spark, data_dir), reuse=("all",))
+
+
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.check_not_null(derived.published_tables(Inputs(spark, data_dir)))
+    return quality.check_not_null(_checked(spark, data_dir).published_tables())
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.check_unique(derived.published_tables(Inputs(spark, data_dir)))
+    return quality.check_unique(_checked(spark, data_dir).published_tables())
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.check_accepted_values(derived.published_tables(Inputs(spark, data_dir)))
+    return quality.check_accepted_values(_checked(spark, data_dir).published_tables())
 
 
 def check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failure counts of all 32 declared checks over every published table."""
-    inp = Inputs(spark, data_dir)
-    return quality.check_suite(derived.published_tables(inp), market_data=derived.bars(inp))
+    d = _checked(spark, data_dir)
+    return quality.check_suite(d.published_tables(), market_data=d.bars)
 
 
 def test_upstream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checks of the seed, clean bars, daily returns and the volatility mart."""
-    tables = derived.published_tables(Inputs(spark, data_dir))
-    return quality.check_suite({t: tables[t] for t in quality.UPSTREAM_TABLES})
+    return quality.check_suite(_checked(spark, data_dir).published_tables(quality.UPSTREAM_TABLES))
 
 
 def test_downstream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checks of the regime, risk/reward and combined marts."""
-    tables = derived.published_tables(Inputs(spark, data_dir))
-    return quality.check_suite({t: tables[t] for t in quality.DOWNSTREAM_TABLES})
+    return quality.check_suite(_checked(spark, data_dir).published_tables(quality.DOWNSTREAM_TABLES))
 
 
 # --- refresh jobs ----------------------------------------------------------------
@@ -343,13 +338,12 @@ def refresh_downstream(spark: SparkSession, data_dir: str, on_violation: str = "
     store = default_store(spark)
     bars = jobs.ingest_bars(store, inp.quotes(), inp.requests())
     vol = jobs.refresh_upstream(store, bars, inp.seed(), on_violation="log")
-    return jobs.refresh_downstream(store, bars, vol, derived.predictions(inp), inp.seed(), on_violation)
+    return jobs.refresh_downstream(store, bars, vol, Derived(inp).predictions, inp.seed(), on_violation)
 
 
 def refresh_marts(spark: SparkSession, data_dir: str, as_of: _dt.date | str | None = None,
                   on_violation: str = "log") -> DataFrame:
     """All marts, forecasts and checks in one job; returns row counts per table."""
     inp = Inputs(spark, data_dir)
-    as_of = as_of or default_as_of(derived.bars(inp))
     return jobs.refresh_marts(default_store(spark), inp.quotes(), inp.requests(), inp.seed(), as_of,
                               on_violation)
