@@ -62,8 +62,8 @@ def parse_number(c: Column | str) -> Column:
 
 
 def parse_volume(c: Column | str) -> Column:
-    """Share count text rounded to a whole number, halves away from zero."""
-    return F.round(parse_number(c), 0).cast("bigint")
+    """Share count text rounded to a whole number, halves away from zero; NULL if out of range."""
+    return F.round(parse_number(c), 0).try_cast("bigint")
 
 
 def nan_to_null(c: Column | str) -> Column:

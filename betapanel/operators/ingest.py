@@ -62,11 +62,20 @@ def coerce_types(landed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+_LAST_DOUBLE = float("inf")
+_LAST_LONG = (1 << 63) - 1
+
+
 def _nulls_last(*cols: str) -> list:
-    """Struct fields that order ``cols`` ascending with NULLs last."""
+    """Struct fields that order the parsed value ``cols`` ascending with NULLs last.
+
+    Parsed prices are finite and volumes are below the largest long, so the
+    sentinel that replaces NULL sorts after every real value.
+    """
     out = []
     for c in cols:
-        out += [F.col(c).isNull(), F.col(c)]
+        sentinel = _LAST_LONG if c == "volume" else _LAST_DOUBLE
+        out.append(F.coalesce(F.col(c), F.lit(sentinel)))
     return out
 
 

@@ -25,11 +25,17 @@ def clean_bars(bars: DataFrame) -> DataFrame:
 
     Whole rows that repeat are kept once; rows that share a key but differ
     in a value all stay (the uniqueness check on the key reports them).
+
+    Rows are hash-partitioned by the normalised symbol once: the distinct
+    and every per-symbol window downstream reuse that partitioning, so the
+    clean bars and returns cost one shuffle. Raw bars hold one row per
+    (symbol, date), so a symbol's partition is bounded by its trading days.
     """
     return (bars.filter(F.col("date").isNotNull())
             .select(F.upper("symbol").alias("symbol"),
                     F.col("date").cast("date").alias("date"),
                     *[F.col(c).cast("double").alias(c) for c in ("open", "high", "low", "close", "volume")])
+            .repartition("symbol")
             .distinct()
             .withColumn("pk_symbol_date", surrogate_key("symbol", "date", "|")))
 

@@ -2,7 +2,7 @@
 
 These are the relations the marts are defined over. A query that reads one
 relation several times (the checks read every table, the combined mart reads
-the volatility mart twice) names it in ``reuse``: that stage is checkpointed
+the volatility mart twice) names it in ``reuse``: that stage is written
 once to the session's checkpoint folder, which also cuts the lineage, and every
 later stage builds on the stored copy. Jobs in :mod:`betapanel.plans.jobs`
 publish the same relations as tables instead.
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from betapanel.operators import forecast, ingest, regime, returns, risk
 from betapanel.plans.inputs import Inputs
+from betapanel.sources.tables import stash
 
 ALL_STAGES = ("bars", "clean", "daily", "volatility", "horizon", "risk_reward", "market_regime",
               "combined")
@@ -28,8 +29,8 @@ class Derived:
         self.inp = inp
         self.reuse = set(ALL_STAGES if reuse == ("all",) else reuse)
 
-    def _keep(self, name: str, df: DataFrame) -> DataFrame:
-        return df.checkpoint() if name in self.reuse else df
+    def _keep(self, name: str, df: DataFrame, always: bool = False) -> DataFrame:
+        return stash(df) if always or name in self.reuse else df
 
     @cached_property
     def seed(self) -> DataFrame:
@@ -48,10 +49,21 @@ class Derived:
     def daily(self) -> DataFrame:
         return self._keep("daily", returns.daily_returns(self.clean))
 
+    @cached_property
+    def stored_daily(self) -> DataFrame:
+        """Daily returns stored once.
+
+        The rolling mart reads returns twice (instruments, and the benchmark
+        side of the alignment); without a stored copy Catalyst pushes each
+        side's symbol filter down to the scan and the whole ingest runs twice.
+        The benchmark side then reads only the benchmark's rows.
+        """
+        return self.daily if "daily" in self.reuse else self._keep("daily", self.daily, always=True)
+
     @cached_property
     def volatility_weighted(self) -> DataFrame:
         """The volatility mart with the seed weight behind each impact."""
-        return self._keep("volatility", risk.sector_volatility(self.daily, self.seed, keep_weight=True))
+        return self._keep("volatility", risk.sector_volatility(self.stored_daily, self.seed, keep_weight=True))
 
     @cached_property
     def volatility(self) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from betapanel.functions import BENCHMARK
 from betapanel.operators import forecast, ingest, quality, regime, returns, risk
-from betapanel.sources.tables import TableStore
+from betapanel.sources.tables import TableStore, stash
 
 log = logging.getLogger(__name__)
 
@@ -86,8 +86,8 @@ def ingest_bars(store: TableStore, landed: DataFrame, requests: DataFrame,
                 require_benchmark: str | None = None) -> DataFrame:
     """Landed text quotes of the requested universe to the raw bars table.
 
-    The cleaned batch is checkpointed (to the session's shared checkpoint
-    folder) once, so the reports and checks below reuse it instead of
+    The cleaned batch is stored once in the session's shared checkpoint
+    folder, so the reports and checks below reuse it instead of
     rescanning the landings. Empty requests and requested symbols without
     quotes are reported and skipped; the job fails, before any table is
     replaced, when no requested symbol has quotes or when
@@ -95,7 +95,7 @@ def ingest_bars(store: TableStore, landed: DataFrame, requests: DataFrame,
     """
     universe = ingest.universe_filter(requests)
     ingest.report_rows(ingest.empty_requests(requests), "requests with an empty symbol list")
-    batch = ingest.ingest_batch(landed, requests, lookback).checkpoint()
+    batch = stash(ingest.ingest_batch(landed, requests, lookback))
     present = batch.select("symbol").distinct()
     ingest.report_rows(universe.join(present, "symbol", "left_anti"),
                        "requested symbols without quotes (skipped)")

@@ -146,24 +146,24 @@ def bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_align(spark: SparkSession, data_dir: str) -> DataFrame:
-    return risk.benchmark_align(Derived(Inputs(spark, data_dir)).daily)
+    return risk.benchmark_align(Derived(Inputs(spark, data_dir)).stored_daily)
 
 
 def rolling_moments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return risk.rolling_moments(risk.benchmark_align(Derived(Inputs(spark, data_dir)).daily))
+    return risk.rolling_moments(risk.benchmark_align(Derived(Inputs(spark, data_dir)).stored_daily))
 
 
 def rolling_covariance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return risk.rolling_covariance(Derived(Inputs(spark, data_dir)).daily)
+    return risk.rolling_covariance(Derived(Inputs(spark, data_dir)).stored_daily)
 
 
 def rolling_beta(spark: SparkSession, data_dir: str) -> DataFrame:
-    return risk.rolling_beta(Derived(Inputs(spark, data_dir)).daily)
+    return risk.rolling_beta(Derived(Inputs(spark, data_dir)).stored_daily)
 
 
 def weighted_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     d = Derived(Inputs(spark, data_dir))
-    return risk.weighted_impact(risk.rolling_beta(d.daily), d.seed).select(
+    return risk.weighted_impact(risk.rolling_beta(d.stored_daily), d.seed).select(
         "symbol", "date", "rolling_beta", "approx_weight_pct", "weighted_impact")
 
 

@@ -96,3 +96,21 @@ def default_store(spark: SparkSession, name: str = "betapanel") -> TableStore:
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/" + name
     return TableStore(spark, root)
+
+
+def stash(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the session's shared checkpoint folder and read it back.
+
+    This cuts the lineage like ``DataFrame.checkpoint()`` but computes the
+    input only once (a reliable RDD checkpoint runs it twice unless it is
+    cached first), and the stored copy is Parquet, so later filters and
+    column selections are pushed into its scan. The folder comes from
+    ``spark.checkpoint.dir``, which a cluster points at shared storage.
+    """
+    spark = df.sparkSession
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base:
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder before stashing a stage")
+    path = f"{base.rstrip('/')}/betapanel-stash/{_new_version()}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
