@@ -105,7 +105,9 @@ def dedup_row_number(parsed: DataFrame) -> DataFrame:
     last at each step, so the result is the same for any file order or
     partitioning.
     """
-    best = F.min(F.struct(*_nulls_last("open", "high", "low", "close", "volume")))
+    order = _nulls_last("open", "high", "low", "close", "volume")
+    best = F.min(F.struct(*[o.alias(f"k{i}") for i, o in enumerate(order)],
+                          "open", "close", "low", "high", "volume"))
     return (parsed.filter(F.col("date").isNotNull())
             .groupBy("symbol", "date").agg(best.alias("w"))
             .select("symbol", "date", "w.open", "w.close", "w.low", "w.high", "w.volume"))
