@@ -73,7 +73,9 @@ def start_quote_stream(spark: SparkSession, landing_path: str, requests: DataFra
         store.replace(RAW, new_state.select(*schemas.BAR_COLUMNS))
         log.info("micro-batch %d merged", epoch_id)
 
+    # Landing folders nest by day, so new files are looked up recursively.
     reader = (spark.readStream.schema(schemas.LANDED_QUOTES).format(fmt)
+              .option("recursiveFileLookup", "true")
               .option("maxFilesPerTrigger", max_files_per_trigger))
     if fmt == "csv":
         reader = reader.option("header", True)
