@@ -234,28 +234,35 @@ def quote_quarantine(landed: DataFrame) -> DataFrame:
 
     ``landed`` must carry ``source_file`` and ``source_row`` (see
     ``read_landed_quotes(with_row_id=True)``). Per-row rules are a narrow
-    ``explode``. A dated row is 'superseded' when it is not the row kept by
+    ``explode`` of one candidate per rule, NULL when the row passes it. A dated row is 'superseded' when it is not the row kept by
     :func:`dedup_keep_first`; that is an anti-join on the unique row identity,
     so even a key with millions of copies never lands in one task.
     """
-    date = parse_date_text("date")
+    # Parse once in a projection (shared subexpressions), then test each rule.
+    checked = landed.select(
+        "batch_id", "file_name", "symbol", "date",
+        parse_date_text("date").alias("_date"), normalize_symbol("symbol").alias("_symbol"),
+        *[F.col(c).alias(f"_raw_{c}") for c in VALUE_FIELDS],
+        *[parse_number(c).alias(f"_num_{c}") for c in VALUE_FIELDS])
+    none = F.lit(None).cast("string")
     rules = [
-        F.when(F.col("date").isNull(), F.struct(F.lit("null_date").alias("rule"),
-                                                 F.lit(None).cast("string").alias("column"))),
-        F.when(F.col("date").isNotNull() & date.isNull(),
-               F.struct(F.lit("bad_date").alias("rule"), F.lit(None).cast("string").alias("column"))),
-        F.when(F.col("symbol") != normalize_symbol("symbol"),
-               F.struct(F.lit("symbol_format").alias("rule"), F.lit(None).cast("string").alias("column"))),
+        F.when(F.col("date").isNull(), F.struct(F.lit("null_date").alias("rule"), none.alias("column"))),
+        F.when(F.col("date").isNotNull() & F.col("_date").isNull(),
+               F.struct(F.lit("bad_date").alias("rule"), none.alias("column"))),
+        F.when(F.col("symbol") != F.col("_symbol"),
+               F.struct(F.lit("symbol_format").alias("rule"), none.alias("column"))),
     ]
     for field in VALUE_FIELDS:
-        rules.append(F.when(F.col(field).isNotNull() & parse_number(field).isNull(),
+        raw, num = F.col(f"_raw_{field}"), F.col(f"_num_{field}")
+        rules.append(F.when(raw.isNotNull() & num.isNull(),
                             F.struct(F.lit("bad_number").alias("rule"), F.lit(field).alias("column"))))
-        rules.append(F.when(F.col(field).isNull(),
+        rules.append(F.when(raw.isNull(),
                             F.struct(F.lit("null_value").alias("rule"), F.lit(field).alias("column"))))
-    per_row = (landed.select("batch_id", "file_name", "symbol", "date",
-                             F.explode(F.filter(F.array(*rules), lambda r: r.isNotNull())).alias("r"))
+    per_row = (checked.select("batch_id", "file_name", "symbol", "date", F.explode(F.array(*rules)).alias("r"))
+               .filter(F.col("r").isNotNull())
                .select("batch_id", "file_name", "symbol", "date", "r.rule", "r.column"))
 
+    date = parse_date_text("date")
     ident = ("file_name", "raw_symbol", "raw_date", "source_file", "source_row")
     parsed = landed.select(
         "batch_id", "landed_at", normalize_symbol("symbol").alias("symbol"), date.alias("date"),

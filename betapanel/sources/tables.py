@@ -38,6 +38,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._committed: dict[str, tuple[str, int]] = {}
 
     def _table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -53,10 +54,11 @@ class TableStore:
         df.write.mode("errorifexists").parquet(path)
         written = self.spark.read.parquet(path)
         if rows is None:
-            rows = written.count()
-        marker = self.spark.createDataFrame([(version, path, int(rows))], _COMMIT_SCHEMA)
-        marker.coalesce(1).write.mode("errorifexists").json(
-            f"{self._table_dir(name)}/commits/{version}")
+            rows = written.count()  # answered from Parquet footers
+        marker = self.spark.range(1).select(F.lit(version).alias("version"), F.lit(path).alias("path"),
+                                            F.lit(int(rows)).cast("bigint").alias("rows"))
+        marker.write.mode("errorifexists").json(f"{self._table_dir(name)}/commits/{version}")
+        self._committed[name] = (path, int(rows))
         return written
 
     def current_path(self, name: str) -> str | None:
@@ -80,6 +82,8 @@ class TableStore:
 
     def row_count(self, name: str) -> int:
         """Row count recorded when the current version was committed."""
+        if name in self._committed:
+            return self._committed[name][1]
         commits = self.spark.read.schema(_COMMIT_SCHEMA).json(
             f"{self._table_dir(name)}/commits/*")
         return int(commits.agg(F.max_by("rows", "version")).first()[0])
