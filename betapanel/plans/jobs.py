@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -186,10 +187,14 @@ class DownstreamResult:
 
 def build_downstream(store: TableStore, bars: DataFrame, volatility: DataFrame,
                      predictions: DataFrame, seed: DataFrame) -> DownstreamResult:
+    """Write the risk/reward, regime and combined marts; the three jobs run concurrently."""
     clean = returns.clean_bars(bars)
-    risk_t = store.replace(RISK, risk.risk_reward(returns.horizon_return(clean), volatility, seed))
-    regime_t = store.replace(REGIME, regime.market_regime(volatility))
-    combined_t = store.replace(COMBINED, forecast.forecast_combined(volatility, predictions, seed))
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        risk_f = pool.submit(store.replace, RISK, risk.risk_reward(returns.horizon_return(clean), volatility, seed))
+        regime_f = pool.submit(store.replace, REGIME, regime.market_regime(volatility))
+        combined_f = pool.submit(store.replace, COMBINED,
+                                 forecast.forecast_combined(volatility, predictions, seed))
+        risk_t, regime_t, combined_t = risk_f.result(), regime_f.result(), combined_f.result()
     counts = [(name, store.row_count(name)) for name in (RISK, REGIME, COMBINED)]
     return DownstreamResult(risk_t, regime_t, combined_t, counts)
 
@@ -220,12 +225,22 @@ def refresh_marts(store: TableStore, landed: DataFrame, requests: DataFrame, see
     daily = store.replace(RETURNS, returns.daily_returns(clean))
     small = n_bench <= risk.BENCHMARK_BROADCAST_MAX_ROWS
     vol = store.replace(VOLATILITY, risk.sector_volatility(daily, seed_t, broadcast_benchmark=small))
-    beta_forecast_train(store, vol, as_of)
-    preds = beta_forecast_predict(store)
-    out = build_downstream(store, bars, vol, preds, seed_t)
-    counts = [(VOLATILITY, store.row_count(VOLATILITY)), (PREDICTION, store.row_count(PREDICTION))]
-    counts += [c for c in out.counts if c[0] == REGIME] + [c for c in out.counts if c[0] == RISK]
-    counts += [c for c in out.counts if c[0] == COMBINED]
+
+    def forecast_and_combine() -> tuple[DataFrame, DataFrame]:
+        beta_forecast_train(store, vol, as_of)
+        preds = beta_forecast_predict(store)
+        return preds, store.replace(COMBINED, forecast.forecast_combined(vol, preds, seed_t))
+
+    # The forecast chain, the risk/reward mart and the regime mart only share
+    # the stored volatility mart, so their jobs run side by side.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        combined_f = pool.submit(forecast_and_combine)
+        risk_f = pool.submit(store.replace, RISK,
+                             risk.risk_reward(returns.horizon_return(clean), vol, seed_t))
+        regime_f = pool.submit(store.replace, REGIME, regime.market_regime(vol))
+        (_, combined_t), risk_t, regime_t = combined_f.result(), risk_f.result(), regime_f.result()
+    out = DownstreamResult(risk_t, regime_t, combined_t, [])
+    counts = [(name, store.row_count(name)) for name in (VOLATILITY, PREDICTION, REGIME, RISK, COMBINED)]
     report = quality.check_suite(
         {SEED: seed_t, CLEAN: clean, RETURNS: daily, VOLATILITY: vol,
          REGIME: out.regime, RISK: out.risk, COMBINED: out.combined},
