@@ -45,6 +45,7 @@ def main(argv: list[str] | None = None) -> int:
     store = TableStore(spark, args.warehouse)
     try:
         if args.job == "ingest":
+            jobs.ensure_tables(store)
             jobs.ingest_bars(store, inp.quotes(), inp.requests(), args.lookback)
         elif args.job == "refresh":
             on_violation = "log" if args.log_violations else "raise"

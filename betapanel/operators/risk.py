@@ -21,6 +21,15 @@ DEFAULT_PRECEDING = 90
 BENCHMARK_BROADCAST_MAX_ROWS = 100_000
 
 
+def benchmark_split(returns: DataFrame, benchmark: str = BENCHMARK) -> tuple[DataFrame, DataFrame]:
+    """The benchmark's returns (date, market_return) and every other symbol's (sector_return)."""
+    market = (returns.filter(F.col("symbol") == benchmark)
+              .select("date", F.col("daily_return").alias("market_return")))
+    sectors = (returns.filter(F.col("symbol") != benchmark)
+               .select("symbol", "date", F.col("daily_return").alias("sector_return")))
+    return market, sectors
+
+
 def benchmark_align(returns: DataFrame, benchmark: str = BENCHMARK,
                     broadcast_benchmark: bool = True) -> DataFrame:
     """Each instrument's daily return paired with the benchmark's on the same date.
@@ -32,12 +41,9 @@ def benchmark_align(returns: DataFrame, benchmark: str = BENCHMARK,
     rows pass ``broadcast_benchmark=False`` above the bound, which falls back
     to a shuffle join.
     """
-    market = (returns.filter(F.col("symbol") == benchmark)
-              .select("date", F.col("daily_return").alias("market_return")))
+    market, sectors = benchmark_split(returns, benchmark)
     if broadcast_benchmark:
         market = F.broadcast(market)
-    sectors = (returns.filter(F.col("symbol") != benchmark)
-               .select("symbol", "date", F.col("daily_return").alias("sector_return")))
     return sectors.join(market, "date").select("symbol", "date", "sector_return", "market_return")
 
 

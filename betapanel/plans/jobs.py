@@ -41,6 +41,32 @@ FORECAST_RAW = "sector_volatility_forecast"
 PREDICTION = "sector_volatility_prediction"
 QUARANTINE = "quote_quarantine"
 
+# Presentation order of each published table. Publishing sorts each task's
+# rows by these keys (no shuffle); ``present`` applies the full order for display.
+ORDER = {
+    RAW: ("symbol", "date"),
+    STAGE: ("symbol", "date"),
+    CLEAN: ("symbol", "date"),
+    RETURNS: ("symbol", "date"),
+    VOLATILITY: ("symbol", "date"),
+    REGIME: ("date",),
+    RISK: ("date", "symbol"),
+    COMBINED: ("symbol", "date"),
+    PREDICTION: ("symbol", "date"),
+}
+
+
+def present(df: DataFrame, name: str) -> DataFrame:
+    """Rows of a published table in its presentation order (a global sort: display only)."""
+    if name == RISK:
+        return df.orderBy(F.col("date").desc(), "symbol")
+    return df.orderBy(*ORDER.get(name, ()))
+
+
+def publish(store: TableStore, name: str, df: DataFrame, rows: int | None = None) -> DataFrame:
+    """Replace table ``name``, clustering each written file by its presentation keys."""
+    return store.replace(name, df, rows=rows, cluster_by=ORDER.get(name, ()))
+
 
 CHECK_RESULTS = "check_results"
 
@@ -65,6 +91,13 @@ def _counts_frame(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFra
 
 # --- ingest ------------------------------------------------------------------
 
+def ensure_tables(store: TableStore) -> None:
+    """Create the raw and stage bar tables, empty, if they do not exist yet."""
+    from betapanel.sources.schemas import BARS
+    for name in (RAW, STAGE):
+        store.ensure(name, BARS)
+
+
 def publish_raw_bars(store: TableStore, batch: DataFrame) -> DataFrame:
     """Stage a cleaned batch, check its keys, then replace the raw bars table.
 
@@ -72,14 +105,14 @@ def publish_raw_bars(store: TableStore, batch: DataFrame) -> DataFrame:
     is replaced only when the stage has no repeated (symbol, date) and at
     least one row; otherwise the previous raw table stays as it was.
     """
-    stage = store.replace(STAGE, batch)
+    stage = publish(store, STAGE, batch)
     counts = quality.key_counts(stage, STAGE).first()
     log.info("staged %d row(s) over %d key(s)", counts["total_rows"], counts["distinct_keys"])
     if counts["duplicated_keys"]:
         raise ingest.IngestError(f"{counts['duplicated_keys']} repeated (symbol, date) key(s) in the stage")
     if not counts["total_rows"]:
         raise ingest.IngestError("no requested symbol has quotes; raw bars left unchanged")
-    return store.replace(RAW, stage, rows=counts["total_rows"])
+    return publish(store, RAW, stage, rows=counts["total_rows"])
 
 
 def ingest_bars(store: TableStore, landed: DataFrame, requests: DataFrame,
@@ -109,7 +142,7 @@ def ingest_bars(store: TableStore, landed: DataFrame, requests: DataFrame,
 
 def stage_load(store: TableStore, batch: DataFrame) -> int:
     """Replace the stage with ``batch`` and return the number of staged rows."""
-    stage = store.replace(STAGE, batch)
+    stage = publish(store, STAGE, batch)
     n = store.row_count(STAGE)
     log.info("staged %d row(s)", n)
     del stage
@@ -118,7 +151,7 @@ def stage_load(store: TableStore, batch: DataFrame) -> int:
 
 def full_refresh(store: TableStore, staged: DataFrame) -> DataFrame:
     """Replace the raw table with one first-landed row per (symbol, date) of ``staged``."""
-    return store.replace(RAW, ingest.full_refresh(staged))
+    return publish(store, RAW, ingest.full_refresh(staged))
 
 
 def ingest_wide_downloads(store: TableStore, wide: DataFrame,
@@ -148,10 +181,10 @@ def refresh_upstream(store: TableStore, bars: DataFrame, seed: DataFrame,
                      on_violation: str = "raise") -> DataFrame:
     """Seed, clean bars, daily returns and the volatility mart, then their checks."""
     seed_t = seed_load(store, seed)
-    clean = store.replace(CLEAN, returns.clean_bars(bars))
-    daily = store.replace(RETURNS, returns.daily_returns(clean))
+    clean = publish(store, CLEAN, returns.clean_bars(bars))
+    daily = publish(store, RETURNS, returns.daily_returns(clean))
     small = benchmark_rows(daily) <= risk.BENCHMARK_BROADCAST_MAX_ROWS
-    vol = store.replace(VOLATILITY, risk.sector_volatility(daily, seed_t, broadcast_benchmark=small))
+    vol = publish(store, VOLATILITY, risk.sector_volatility(daily, seed_t, broadcast_benchmark=small))
     report = quality.check_suite({SEED: seed_t, CLEAN: clean, RETURNS: daily, VOLATILITY: vol})
     _check(report, on_violation, store)
     return vol
@@ -172,7 +205,7 @@ def beta_forecast_predict(store: TableStore, periods: int = forecast.DEFAULT_PER
     """Forecast from the stored model; replace the raw forecast and prediction tables."""
     model = store.read(MODEL)
     raw = store.replace(FORECAST_RAW, forecast.to_forecast_raw(forecast.forecast_predict(model, periods, level)))
-    return store.replace(PREDICTION, forecast.forecast_normalize(raw))
+    return publish(store, PREDICTION, forecast.forecast_normalize(raw))
 
 
 # --- downstream --------------------------------------------------------------
@@ -190,9 +223,9 @@ def build_downstream(store: TableStore, bars: DataFrame, volatility: DataFrame,
     """Write the risk/reward, regime and combined marts; the three jobs run concurrently."""
     clean = returns.clean_bars(bars)
     with ThreadPoolExecutor(max_workers=3) as pool:
-        risk_f = pool.submit(store.replace, RISK, risk.risk_reward(returns.horizon_return(clean), volatility, seed))
-        regime_f = pool.submit(store.replace, REGIME, regime.market_regime(volatility))
-        combined_f = pool.submit(store.replace, COMBINED,
+        risk_f = pool.submit(publish, store, RISK, risk.risk_reward(returns.horizon_return(clean), volatility, seed))
+        regime_f = pool.submit(publish, store, REGIME, regime.market_regime(volatility))
+        combined_f = pool.submit(publish, store, COMBINED,
                                  forecast.forecast_combined(volatility, predictions, seed))
         risk_t, regime_t, combined_t = risk_f.result(), regime_f.result(), combined_f.result()
     counts = [(name, store.row_count(name)) for name in (RISK, REGIME, COMBINED)]
@@ -221,23 +254,23 @@ def refresh_marts(store: TableStore, landed: DataFrame, requests: DataFrame, see
     n_bench = benchmark_rows(bars)
     as_of = as_of or forecast.default_as_of(bars)
     seed_t = seed_load(store, seed)
-    clean = store.replace(CLEAN, returns.clean_bars(bars))
-    daily = store.replace(RETURNS, returns.daily_returns(clean))
+    clean = publish(store, CLEAN, returns.clean_bars(bars))
+    daily = publish(store, RETURNS, returns.daily_returns(clean))
     small = n_bench <= risk.BENCHMARK_BROADCAST_MAX_ROWS
-    vol = store.replace(VOLATILITY, risk.sector_volatility(daily, seed_t, broadcast_benchmark=small))
+    vol = publish(store, VOLATILITY, risk.sector_volatility(daily, seed_t, broadcast_benchmark=small))
 
     def forecast_and_combine() -> tuple[DataFrame, DataFrame]:
         beta_forecast_train(store, vol, as_of)
         preds = beta_forecast_predict(store)
-        return preds, store.replace(COMBINED, forecast.forecast_combined(vol, preds, seed_t))
+        return preds, publish(store, COMBINED, forecast.forecast_combined(vol, preds, seed_t))
 
     # The forecast chain, the risk/reward mart and the regime mart only share
     # the stored volatility mart, so their jobs run side by side.
     with ThreadPoolExecutor(max_workers=3) as pool:
         combined_f = pool.submit(forecast_and_combine)
-        risk_f = pool.submit(store.replace, RISK,
+        risk_f = pool.submit(publish, store, RISK,
                              risk.risk_reward(returns.horizon_return(clean), vol, seed_t))
-        regime_f = pool.submit(store.replace, REGIME, regime.market_regime(vol))
+        regime_f = pool.submit(publish, store, REGIME, regime.market_regime(vol))
         (_, combined_t), risk_t, regime_t = combined_f.result(), risk_f.result(), regime_f.result()
     out = DownstreamResult(risk_t, regime_t, combined_t, [])
     counts = [(name, store.row_count(name)) for name in (VOLATILITY, PREDICTION, REGIME, RISK, COMBINED)]

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from betapanel.sources import schemas
 
 
-def _read(spark: SparkSession, schema, path: str, fmt: str) -> DataFrame:
+def _read(spark: SparkSession, schema, path, fmt: str) -> DataFrame:
+    """One scan over a path, a glob, or a list of paths (e.g. one file per landing batch)."""
     reader = spark.read.schema(schema).format(fmt)
     if fmt == "csv":
         reader = reader.option("header", True).option("mode", "FAILFAST")
-    return reader.load(path)
+    return reader.load(path if isinstance(path, str) else list(path))
 
 
-def read_landed_quotes(spark: SparkSession, path: str, fmt: str = "parquet",
+def read_landed_quotes(spark: SparkSession, path, fmt: str = "parquet",
                        with_row_id: bool = False) -> DataFrame:
     """Landed quote rows as text, exactly as stored.
 

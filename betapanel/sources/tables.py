@@ -43,14 +43,19 @@ class TableStore:
     def _table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def replace(self, name: str, df: DataFrame, rows: int | None = None) -> DataFrame:
+    def replace(self, name: str, df: DataFrame, rows: int | None = None,
+                cluster_by: tuple[str, ...] = ()) -> DataFrame:
         """Publish ``df`` as the new content of table ``name`` and return it read back.
 
         ``rows`` may be given when the caller already counted the rows; it is
-        stored in the commit marker for monitoring.
+        stored in the commit marker for monitoring. ``cluster_by`` sorts each
+        task's rows before writing (no shuffle), so Parquet min/max statistics
+        let later filters on those columns skip row groups.
         """
         version = _new_version()
         path = f"{self._table_dir(name)}/data/{version}"
+        if cluster_by:
+            df = df.sortWithinPartitions(*cluster_by)
         df.write.mode("errorifexists").parquet(path)
         written = self.spark.read.parquet(path)
         if rows is None:
@@ -71,6 +76,17 @@ class TableStore:
             return None
         return None if latest is None else latest["path"]
 
+    def ensure(self, name: str, schema) -> DataFrame:
+        """Create ``name`` as an empty table of ``schema`` unless it already has a version."""
+        if not self.exists(name):
+            return self.replace(name, self.spark.createDataFrame([], schema), rows=0)
+        return self.read(name)
+
+    def register_views(self, names) -> None:
+        """Expose the current version of each table as a temporary view for SQL users."""
+        for name in names:
+            self.read(name).createOrReplaceTempView(name)
+
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None
 

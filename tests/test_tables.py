@@ -40,3 +40,14 @@ def test_stash_round_trip(spark):
     df = spark.range(100).withColumn("x", F.col("id") * 2)
     back = stash(df)
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
+
+
+def test_ensure_and_views(spark, scratch_dir):
+    store = TableStore(spark, f"{scratch_dir}/t")
+    empty = store.ensure("bars", "symbol string, close double")
+    assert empty.count() == 0 and store.exists("bars")
+    store.replace("bars", spark.createDataFrame([("XLK", 1.0)], "symbol string, close double"),
+                  cluster_by=("symbol",))
+    assert store.ensure("bars", "symbol string, close double").count() == 1
+    store.register_views(["bars"])
+    assert spark.sql("SELECT count(*) FROM bars").first()[0] == 1
