@@ -285,7 +285,9 @@ def stale_prediction_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _checked(spark: SparkSession, data_dir: str) -> Derived:
-    return Derived(Inputs(spark, data_dir), reuse=("all",))
+    # Stages the checks (or several later stages) read more than once are stored once.
+    return Derived(Inputs(spark, data_dir),
+                   reuse=("bars", "clean", "daily", "volatility", "risk_reward", "combined"))
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
