@@ -178,3 +178,30 @@ def stale_prediction_report(volatility: DataFrame, predictions: DataFrame) -> Da
         F.when(F.col("no_history"), F.col("rows")).otherwise(F.col("stale")).alias("dropped_rows"),
         F.when(F.col("no_history"), F.lit(0).cast("bigint")).otherwise(F.col("kept")).alias("kept_rows"),
     ).filter(F.col("dropped_rows") > 0)
+
+
+def forecast_backtest(training: DataFrame, holdout_days: int = DEFAULT_PERIODS,
+                      level: float = DEFAULT_LEVEL) -> DataFrame:
+    """Held-out accuracy of the forecaster, per symbol.
+
+    Each series' last ``holdout_days`` calendar days are held out; the model is
+    fitted on the rest and forecasts ``2 * holdout_days`` days ahead (enough to
+    reach every held-out day when the series has a gap before its cut). Output:
+    training points, held-out days scored, mean absolute error, the share of
+    held-out betas inside the interval, and the mean interval width.
+    """
+    cut = F.date_sub(F.max("date").over(Window.partitionBy("symbol")), holdout_days)
+    marked = training.withColumn("_cut", cut)
+    train = marked.filter(F.col("date") <= F.col("_cut")).drop("_cut")
+    held = (marked.filter(F.col("date") > F.col("_cut"))
+            .groupBy("symbol", "date").agg(F.avg("rolling_beta").alias("actual")))
+    model = forecast_train(train)
+    scored = forecast_predict(model, 2 * holdout_days, level).join(held, ["symbol", "date"])
+    inside = ((F.col("actual") >= F.col("lower_bound")) & (F.col("actual") <= F.col("upper_bound"))).cast("double")
+    return (scored.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("n_scored"),
+        F.avg(F.abs(F.col("forecast") - F.col("actual"))).alias("mae"),
+        F.avg(inside).alias("coverage"),
+        F.avg(F.col("upper_bound") - F.col("lower_bound")).alias("mean_width"))
+        .join(model.select("symbol", F.col("n_points").alias("n_train")), "symbol")
+        .select("symbol", "n_train", "n_scored", "mae", "coverage", "mean_width"))

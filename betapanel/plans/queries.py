@@ -250,6 +250,14 @@ def beta_forecast_predict(spark: SparkSession, data_dir: str, as_of: _dt.date |
     return jobs.beta_forecast_predict(default_store(spark))
 
 
+def beta_forecast_backtest(spark: SparkSession, data_dir: str,
+                           as_of: _dt.date | str | None = None) -> DataFrame:
+    """Hold out each instrument's last 30 days of betas and score the forecaster on them."""
+    d = Derived(Inputs(spark, data_dir), reuse=("bars",))
+    training = forecast.training_window(d.volatility, as_of or forecast.default_as_of(d.bars))
+    return forecast.forecast_backtest(training)
+
+
 def forecast_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     return Derived(Inputs(spark, data_dir)).predictions
 

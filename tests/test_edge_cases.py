@@ -139,3 +139,17 @@ def test_stale_and_orphan_predictions(spark):
     report = {r["symbol"]: (r["reason"], r["dropped_rows"], r["kept_rows"])
               for r in forecast.stale_prediction_report(mart, preds).collect()}
     assert report == {"XLK": ("stale", 1, 1), "QQQ": ("no_history", 2, 0)}
+
+
+def test_backtest_scores_held_out_days(spark):
+    days = [D(2024, 1, 1) + dt.timedelta(days=i) for i in range(120)]
+    # A pure drift series: the held-out days lie exactly on the forecast.
+    series = spark.createDataFrame([(d, 1.0 + 0.01 * i, "XLK") for i, d in enumerate(days)],
+                                   "date date, rolling_beta double, symbol string")
+    row = forecast.forecast_backtest(series).collect()[0]
+    assert row["n_train"] == 90 and row["n_scored"] == 30
+    assert row["mae"] == pytest.approx(0, abs=1e-9) and row["coverage"] == 1.0
+    noisy = spark.createDataFrame([(d, 1.0 + (0.3 if i % 2 else -0.3) + (2.0 if i >= 90 else 0.0), "XLU")
+                                   for i, d in enumerate(days)], "date date, rolling_beta double, symbol string")
+    shifted = forecast.forecast_backtest(noisy).collect()[0]
+    assert shifted["mae"] > 1.0 and shifted["coverage"] < 1.0
