@@ -128,8 +128,8 @@ def duplicate_keys(parsed: DataFrame) -> DataFrame:
 def lookback_bars(bars: DataFrame, lookback: int = DEFAULT_LOOKBACK) -> DataFrame:
     """Each symbol's latest ``lookback`` bars, counting rows rather than days.
 
-    Spark pushes the ``row_number() <= N`` limit below the shuffle
-    (WindowGroupLimit), so a symbol sends at most N rows per map task.
+    Input bars are unique per (symbol, date), so a symbol's window partition
+    holds at most one row per trading day whatever the number of landings.
     """
     w = Window.partitionBy("symbol").orderBy(F.col("date").desc())
     return (bars.withColumn("_rank", F.row_number().over(w))
