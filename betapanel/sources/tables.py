@@ -10,7 +10,12 @@ failed write leaves the previous version in place.
 Layout under ``root``::
 
     <name>/data/<version>/part-*.parquet
-    <name>/commits/<version>/part-*.json   one row: version, path, rows
+    <name>/commits/<version>/part-*.json   version, part, path, rows
+
+A version is usually one data folder. A table written by parts (see
+:meth:`TableStore.replace_parts`) lists one folder per part in its marker, so a
+new version can replace some parts and point the others at the folders of the
+previous version.
 
 Superseded versions stay on storage; a retention job removes them.
 """
@@ -24,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-_COMMIT_SCHEMA = "version string, path string, rows bigint"
+_COMMIT_SCHEMA = "version string, part string, path string, rows bigint"
 
 
 def _new_version() -> str:
@@ -60,21 +65,57 @@ class TableStore:
         written = self.spark.read.parquet(path)
         if rows is None:
             rows = written.count()  # answered from Parquet footers
-        marker = self.spark.range(1).select(F.lit(version).alias("version"), F.lit(path).alias("path"),
-                                            F.lit(int(rows)).cast("bigint").alias("rows"))
-        marker.write.mode("errorifexists").json(f"{self._table_dir(name)}/commits/{version}")
-        self._committed[name] = (path, int(rows))
+        self._commit(name, version, [(None, path, int(rows))])
         return written
 
-    def current_path(self, name: str) -> str | None:
-        """Data folder of the newest committed version, or None if never written."""
+    def _commit(self, name: str, version: str, entries: list[tuple[str | None, str, int]]) -> None:
+        marker = self.spark.range(1).select(F.explode(F.array(*[
+            F.struct(F.lit(version).alias("version"), F.lit(part).cast("string").alias("part"),
+                     F.lit(path).alias("path"), F.lit(rows).cast("bigint").alias("rows"))
+            for part, path, rows in entries])).alias("e")).select("e.*")
+        marker.write.mode("errorifexists").json(f"{self._table_dir(name)}/commits/{version}")
+        self._committed[name] = ([path for _, path, _ in entries], sum(r for _, _, r in entries))
+
+    def _entries(self, name: str) -> list:
+        """(part, path, rows) rows of the newest committed version."""
         try:
-            commits = self.spark.read.schema(_COMMIT_SCHEMA).json(
-                f"{self._table_dir(name)}/commits/*")
-            latest = commits.agg(F.max_by("path", "version").alias("path")).first()
+            commits = self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self._table_dir(name)}/commits/*")
+            newest = commits.agg(F.max("version")).first()[0]
         except AnalysisException:
-            return None
-        return None if latest is None else latest["path"]
+            return []
+        if newest is None:
+            return []
+        return commits.filter(F.col("version") == newest).select("part", "path", "rows").collect()
+
+    def replace_parts(self, name: str, df: DataFrame, part_col: str, parts: list) -> DataFrame:
+        """Publish a version in which the listed parts come from ``df`` and all others stay.
+
+        ``df`` must hold only rows of ``parts`` (values of ``part_col``); each
+        listed part is replaced whole. Untouched parts keep their folders, so
+        the write costs the size of the touched parts, not of the table.
+        """
+        version = _new_version()
+        path = f"{self._table_dir(name)}/data/{version}"
+        df.write.mode("errorifexists").partitionBy(part_col).parquet(path)
+        written = self.spark.read.parquet(path)
+        counts = {str(r[0]): r[1] for r in written.groupBy(part_col).count().collect()}
+        touched = {str(p) for p in parts}
+        entries = [(r["part"], r["path"], r["rows"]) for r in self._entries(name) if r["part"] not in touched]
+        entries += [(p, f"{path}/{part_col}={p}", counts[p]) for p in sorted(touched) if p in counts]
+        self._commit(name, version, entries)
+        return self.read(name)
+
+    def current_paths(self, name: str) -> list[str]:
+        """Data folders of the newest committed version (empty if never written)."""
+        return [r["path"] for r in self._entries(name)]
+
+    def current_path(self, name: str) -> str | None:
+        """The data folder of a table's newest version (None if never written).
+
+        Tables written by parts have several folders; use :meth:`current_paths`.
+        """
+        paths = self.current_paths(name)
+        return paths[0] if paths else None
 
     def ensure(self, name: str, schema) -> DataFrame:
         """Create ``name`` as an empty table of ``schema`` unless it already has a version."""
@@ -88,21 +129,25 @@ class TableStore:
             self.read(name).createOrReplaceTempView(name)
 
     def exists(self, name: str) -> bool:
-        return self.current_path(name) is not None
+        return bool(self._entries(name))
 
     def read(self, name: str) -> DataFrame:
-        path = self.current_path(name)
-        if path is None:
+        paths = self.current_paths(name)
+        if not paths:
             raise LookupError(f"table {name!r} has no committed version under {self.root}")
-        return self.spark.read.parquet(path)
+        return self.spark.read.parquet(*paths)
+
+    def read_parts(self, name: str, parts) -> DataFrame | None:
+        """Only the listed parts of a table written by parts; None when none of them exists."""
+        wanted = {str(p) for p in parts}
+        paths = [r["path"] for r in self._entries(name) if r["part"] in wanted]
+        return self.spark.read.parquet(*paths) if paths else None
 
     def row_count(self, name: str) -> int:
         """Row count recorded when the current version was committed."""
         if name in self._committed:
             return self._committed[name][1]
-        commits = self.spark.read.schema(_COMMIT_SCHEMA).json(
-            f"{self._table_dir(name)}/commits/*")
-        return int(commits.agg(F.max_by("rows", "version")).first()[0])
+        return int(sum(r["rows"] for r in self._entries(name)))
 
 
 def default_store(spark: SparkSession, name: str = "betapanel") -> TableStore:

@@ -17,6 +17,11 @@ does not depend on how files were grouped into micro-batches.
 The merge is also idempotent: replaying a micro-batch after a crash (state
 published, progress not yet recorded) yields the same state. Together with
 the checkpoint this gives exactly-once results across stops and restarts.
+
+The raw table is stored in hash buckets of the symbol. A micro-batch reads and
+rewrites only the buckets its files touch; the new table version points the
+other buckets at their existing files, so the cost of a micro-batch follows the
+symbols it carries, not the size of the table.
 """
 
 from __future__ import annotations
@@ -33,9 +38,15 @@ from betapanel.sources.tables import TableStore
 
 log = logging.getLogger(__name__)
 
-STATE = "market_data_stream_state"
 RAW = "market_data"
+# The raw table keeps each bar's landing time and batch, so later files can be
+# compared with the bar already kept.
 STATE_COLUMNS = [*schemas.BAR_COLUMNS, "landed_at", "batch_id"]
+DEFAULT_BUCKETS = 64
+
+
+def symbol_bucket(buckets: int = DEFAULT_BUCKETS) -> F.Column:
+    return F.pmod(F.xxhash64("symbol"), F.lit(buckets))
 
 
 def merge_candidates(state: DataFrame | None, candidates: DataFrame,
@@ -57,7 +68,7 @@ def _batch_candidates(batch: DataFrame, universe: DataFrame) -> DataFrame:
 def start_quote_stream(spark: SparkSession, landing_path: str, requests: DataFrame, store: TableStore,
                        checkpoint_location: str, fmt: str = "parquet",
                        lookback: int = ingest.DEFAULT_LOOKBACK, max_files_per_trigger: int = 8,
-                       available_now: bool = True) -> StreamingQuery:
+                       available_now: bool = True, buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
     """Start the ingest stream over ``landing_path``.
 
     ``available_now`` processes every file present and stops (a scheduled
@@ -66,12 +77,15 @@ def start_quote_stream(spark: SparkSession, landing_path: str, requests: DataFra
     universe = ingest.universe_filter(requests).select("symbol").distinct().cache()
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        if batch.isEmpty():
+        candidates = _batch_candidates(batch, universe).withColumn("bucket", symbol_bucket(buckets))
+        # At most `buckets` values.
+        touched = [r[0] for r in candidates.select("bucket").distinct().collect()]
+        if not touched:
             return
-        state = store.read(STATE) if store.exists(STATE) else None
-        new_state = store.replace(STATE, merge_candidates(state, _batch_candidates(batch, universe), lookback))
-        store.replace(RAW, new_state.select(*schemas.BAR_COLUMNS))
-        log.info("micro-batch %d merged", epoch_id)
+        state = store.read_parts(RAW, touched)
+        merged = merge_candidates(state, candidates.drop("bucket"), lookback)
+        store.replace_parts(RAW, merged.withColumn("bucket", symbol_bucket(buckets)), "bucket", touched)
+        log.info("micro-batch %d merged into %d bucket(s)", epoch_id, len(touched))
 
     # Landing folders nest by day, so new files are looked up recursively.
     reader = (spark.readStream.schema(schemas.LANDED_QUOTES).format(fmt)
@@ -95,4 +109,4 @@ def quote_stream_ingest(spark: SparkSession, landing_path: str, requests: DataFr
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return store.read(RAW)
+    return store.read(RAW).select(*schemas.BAR_COLUMNS)

@@ -51,3 +51,15 @@ def test_ensure_and_views(spark, scratch_dir):
     assert store.ensure("bars", "symbol string, close double").count() == 1
     store.register_views(["bars"])
     assert spark.sql("SELECT count(*) FROM bars").first()[0] == 1
+
+
+def test_replace_parts_keeps_untouched_parts(spark, scratch_dir):
+    store = TableStore(spark, f"{scratch_dir}/t")
+    first = spark.createDataFrame([("A", 1, 0), ("B", 2, 1), ("C", 3, 2)], "symbol string, v int, part int")
+    store.replace_parts("bars", first, "part", [0, 1, 2])
+    update = spark.createDataFrame([("B", 20, 1), ("D", 4, 1)], "symbol string, v int, part int")
+    store.replace_parts("bars", update, "part", [1])
+    got = sorted(tuple(r) for r in store.read("bars").collect())
+    assert got == [("A", 1), ("B", 20), ("C", 3), ("D", 4)]
+    assert sorted(tuple(r) for r in store.read_parts("bars", [1]).collect()) == [("B", 20), ("D", 4)]
+    assert store.read_parts("bars", [9]) is None and store.row_count("bars") == 4
