@@ -3,9 +3,9 @@
 A file stream reads only files it has not seen (its progress lives in the
 query's checkpoint folder). Each micro-batch is parsed, restricted to the
 requested universe and reduced to one candidate per (symbol, date); the
-candidates are merged with the current state by the same first-landed rule
-the batch ingest uses, capped at the lookback, and published as a new
-version of the state and raw tables.
+candidates are merged with the bars already kept by the same first-landed
+rule the batch ingest uses, capped at the lookback, and published as a new
+version of the raw table.
 
 The merge is exact because every step is a "minimum" or a "top N": the
 first-landed row of a key over all files equals the first-landed row of
