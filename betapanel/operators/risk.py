@@ -175,3 +175,21 @@ def bar_gaps(bars: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
                                                           F.date_sub("date", 1))).alias("date"))
     bench_dates = bars.filter(F.col("symbol") == benchmark).select("date").distinct()
     return missing.join(F.broadcast(bench_dates), "date", "left_semi").select("symbol", "date")
+
+
+def bar_gap_report(bars: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
+    """Per instrument, how complete its feed is against the benchmark's trading days.
+
+    ``missing_days`` counts the benchmark days inside the instrument's own date
+    range with no bar of it (see :func:`bar_gaps`); ``coverage`` is the share
+    of those benchmark days that do have a bar. Instruments without gaps are
+    listed with 0 missing days.
+    """
+    span = (bars.filter(F.col("symbol") != benchmark).groupBy("symbol")
+            .agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"),
+                 F.count_distinct("date").alias("bar_days")))
+    missing = bar_gaps(bars, benchmark).groupBy("symbol").agg(F.count(F.lit(1)).alias("missing_days"))
+    report = span.join(missing, "symbol", "left").fillna(0, ["missing_days"])
+    expected = F.col("bar_days") + F.col("missing_days")
+    return report.select("symbol", "first_date", "last_date", "bar_days", "missing_days",
+                         (F.col("bar_days") / expected).alias("coverage"))

@@ -145,6 +145,11 @@ def bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.bar_gaps(Derived(Inputs(spark, data_dir), reuse=("bars",)).bars)
 
 
+def bar_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per instrument, benchmark trading days missing inside its own range, and its coverage."""
+    return risk.bar_gap_report(Derived(Inputs(spark, data_dir), reuse=("bars",)).bars)
+
+
 def benchmark_align(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.benchmark_align(Derived(Inputs(spark, data_dir)).stored_daily)
 

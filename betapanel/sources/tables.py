@@ -80,12 +80,10 @@ class TableStore:
         """(part, path, rows) rows of the newest committed version."""
         try:
             commits = self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self._table_dir(name)}/commits/*")
-            newest = commits.agg(F.max("version")).first()[0]
+            newest = commits.agg(F.max("version").alias("version"))
+            return commits.join(newest, "version").select("part", "path", "rows").collect()
         except AnalysisException:
             return []
-        if newest is None:
-            return []
-        return commits.filter(F.col("version") == newest).select("part", "path", "rows").collect()
 
     def replace_parts(self, name: str, df: DataFrame, part_col: str, parts: list) -> DataFrame:
         """Publish a version in which the listed parts come from ``df`` and all others stay.
