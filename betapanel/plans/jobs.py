@@ -141,11 +141,14 @@ def ingest_bars(store: TableStore, landed: DataFrame, requests: DataFrame,
 
 
 def stage_load(store: TableStore, batch: DataFrame) -> int:
-    """Replace the stage with ``batch`` and return the number of staged rows."""
-    stage = publish(store, STAGE, batch)
+    """Replace the stage with ``batch`` and return the number of staged rows.
+
+    The replacement is a new version holding exactly ``batch``, so a rerun
+    never doubles rows.
+    """
+    publish(store, STAGE, batch)
     n = store.row_count(STAGE)
     log.info("staged %d row(s)", n)
-    del stage
     return n
 
 

@@ -46,3 +46,28 @@ def test_dedup_aggregates_before_the_shuffle(spark):
     text = formatted(q.dedup_keep_first(spark, data_dir("sf0.001")))
     assert "partial_min" in text
     assert text.index("partial_min") > text.index("Exchange") or "Exchange" in text
+
+
+def test_benchmark_join_falls_back_to_a_shuffle(spark):
+    from betapanel.operators import risk
+    from betapanel.plans.derived import Derived
+    from betapanel.plans.inputs import Inputs
+    daily = Derived(Inputs(spark, data_dir("sf0.001"))).stored_daily
+    shuffled = risk.benchmark_align(daily, broadcast_benchmark=False)
+    broadcast = risk.benchmark_align(daily)
+    assert sorted(map(tuple, shuffled.collect())) == sorted(map(tuple, broadcast.collect()))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "SortMergeJoin" in formatted(risk.benchmark_align(daily, broadcast_benchmark=False))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+
+
+def test_presentation_order(spark):
+    from betapanel.plans import jobs
+    df = spark.createDataFrame([("XLK", "2024-01-02"), ("SPY", "2024-01-03"), ("XLF", "2024-01-03")],
+                               "symbol string, date string")
+    got = [(r[0], r[1]) for r in jobs.present(df, jobs.RISK).collect()]
+    assert got == [("SPY", "2024-01-03"), ("XLF", "2024-01-03"), ("XLK", "2024-01-02")]
