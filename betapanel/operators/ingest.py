@@ -168,11 +168,15 @@ def all_missing_requests(universe: DataFrame, missing: DataFrame) -> DataFrame:
 
 
 def report_rows(df: DataFrame, what: str, limit: int = 50) -> int:
-    """Log how many rows ``df`` has and a bounded sample of them; return the count."""
-    n = df.count()
+    """Log a bounded sample of ``df`` and how many rows it has; return the count.
+
+    One action fetches at most ``limit + 1`` rows; the full count runs only
+    when there are more.
+    """
+    sample = [r.asDict() for r in df.limit(limit + 1).collect()]
+    n = len(sample) if len(sample) <= limit else df.count()
     if n:
-        sample = [r.asDict() for r in df.limit(limit).collect()]
-        log.warning("%s: %d row(s), e.g. %s", what, n, sample)
+        log.warning("%s: %d row(s), e.g. %s", what, n, sample[:limit])
     return n
 
 
