@@ -136,22 +136,23 @@ def check_suite(tables: dict[str, DataFrame], market_data: DataFrame | None = No
     duplicate-key check.
     """
     parts = []
-    not_null = check_not_null(tables)
-    parts.append(not_null.select("table_name", F.concat(F.lit("not_null:"), "column_name").alias("check_name"),
-                                 "failures"))
+    # Not-null and accepted-values counts of a table come from one aggregation pass.
+    for table in NOT_NULL:
+        if table not in tables:
+            continue
+        checks = [(f"not_null:{c}", F.count_if(F.col(c).isNull())) for c in NOT_NULL[table]]
+        checks += [(f"accepted_values:{c}", F.count_if(F.col(c).isNotNull() & ~F.col(c).isin(list(vals))))
+                   for c, vals in ACCEPTED_VALUES.get(table, {}).items()]
+        counts = tables[table].agg(*[expr.alias(f"c{i}") for i, (_, expr) in enumerate(checks)])
+        parts.append(counts.select(F.inline(F.array(*[
+            F.struct(F.lit(table).alias("table_name"), F.lit(name).alias("check_name"),
+                     F.col(f"c{i}").alias("failures")) for i, (name, _) in enumerate(checks)]))))
     for table, exprs in UNIQUE.items():
         if table in tables:
             for e in exprs:
                 rep = _repeated_values(tables[table], table, e)
                 parts.append(rep.agg(F.count(F.lit(1)).alias("failures")).select(
                     F.lit(table).alias("table_name"), F.lit(f"unique:{e}").alias("check_name"), "failures"))
-    for table, cols in ACCEPTED_VALUES.items():
-        if table in tables:
-            for c, vals in cols.items():
-                bad = tables[table].filter(F.col(c).isNotNull() & ~F.col(c).isin(list(vals)))
-                parts.append(bad.agg(F.count(F.lit(1)).alias("failures")).select(
-                    F.lit(table).alias("table_name"), F.lit(f"accepted_values:{c}").alias("check_name"),
-                    "failures"))
     if market_data is not None:
         dup = key_counts(market_data, "market_data")
         parts.append(dup.select("table_name", F.lit("no_duplicates:symbol,date").alias("check_name"),
