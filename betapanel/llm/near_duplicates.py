@@ -179,7 +179,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     rest = members.join(mixed, "bucket", "left_semi").join(gaps, ["hub", "rep"]).drop("hub")
     others = deal_blocks(rest, "rep", reps.select("rep", "signature", "n_shingles")).mapInArrow(_remaining(percent), "a long, b long").checkpoint()
     more = _confirm(docs, others).filter(linked).select("a", "b")
-    parts = connected_components(links.unionByName(more))
+    parts = connected_components(parts.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
 
     groups = (classes.join(parts, F.col("rep") == F.col("node"), "left")
               .select("set_print", F.coalesce("component", "rep").alias("group_id")))

@@ -115,7 +115,7 @@ def _runs(batch: pa.RecordBatch, most: int = 1 << 20) -> Iterator[tuple[int, int
         first = end
 
 
-def write_token_files(docs: DataFrame, tokenizer_json: str, path: str, end_id: int, shard_rows: int = 50_000) -> None:
+def write_token_files(docs: DataFrame, tokenizer_json: str, path: str, end_id: int, shard_rows: int = 10_000) -> None:
     """Tokenize whole texts and write their ids under ``path`` in ascending doc_id order.
 
     ``docs`` has doc_id (long) and text; further columns are ignored. A null
