@@ -1,7 +1,7 @@
 """Near-duplicate documents: MinHash signatures joined by a multi-index over their chunks.
 
 Two documents are linked when the Jaccard similarity of their shingle sets
-reaches a threshold. A document's signature keeps 16 bits of each of 128
+reaches a threshold. A document's signature keeps 16 bits of each of 256
 minimum hashes. The first 35 symbols are indexed as seven chunks of five: two
 signatures that differ in at most 13 of them have, by the pigeonhole principle,
 a chunk with one error at most, so they share one of the keys that leave out one
@@ -24,7 +24,7 @@ from betapanel.llm.pairs import compared, deal_blocks
 from betapanel.llm.sampling import sent_if_small
 from betapanel.llm.words import mix, shingle_sets
 
-SYMBOLS = 128
+SYMBOLS = 256
 CHUNKS, CHUNK = 7, 5
 INDEXED = CHUNKS * CHUNK
 
@@ -88,7 +88,7 @@ def _confirm(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     kept for a, so that a document with very many partners is spread out.
     """
     pairs = pairs.withColumn("place", F.pmod(F.xxhash64("b"), F.lit(16)).cast("int"))
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    ids = pairs.select(F.col("a").alias("doc_id")).distinct().union(pairs.select("b").distinct()).distinct()
     texts = (docs.join(sent_if_small(ids), "doc_id", "left_semi").select("doc_id", "text")
              .dropDuplicates(["doc_id"])).checkpoint()
     hubs = (pairs.select("a", "place").distinct().join(texts, F.col("a") == F.col("doc_id"))
@@ -118,16 +118,17 @@ def _confirm(docs: DataFrame, pairs: DataFrame) -> DataFrame:
 def _remaining(percent: int):
     """Pairs of a bucket that may still join two components: one row for each, from one bucket only."""
     share = percent / 100
-    least_same = int(SYMBOLS * share - 4.5 * (SYMBOLS * share * (1 - share)) ** 0.5)
+    least_same = int(SYMBOLS * share - 4 * (SYMBOLS * share * (1 - share)) ** 0.5)
     apart = (1 - share) / (1 + share)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, chunks in compared(batches):
             signs = fixed_width(table.column("signature").combine_chunks(), np.uint16)
-            rep, part, size, gap, slot = (table.column(c).to_numpy()
-                                          for c in ("rep", "component", "n_shingles", "gap", "slot"))
+            rep, part, size, lost, added, slot = (table.column(c).to_numpy() for c in (
+                "rep", "component", "n_shingles", "lost", "added", "slot"))
             for a, b in chunks:
-                near = (part[a] != part[b]) & (np.abs(gap[a] - gap[b]) <= apart * (size[a] + size[b]) + 1e-6)
+                least_apart = np.abs(lost[a] - lost[b]) + np.abs(added[a] - added[b])
+                near = (part[a] != part[b]) & (least_apart <= apart * (size[a] + size[b]) + 1e-6)
                 a, b = a[near], b[near]
                 for at in range(0, len(a), 1 << 15):
                     i, j = a[at:at + (1 << 15)], b[at:at + (1 << 15)]
@@ -151,10 +152,13 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     no id in the group, component_id is null and the row is kept.
 
     Documents with equal sets form one class and only its smallest id is
-    compared. Within a bucket of the index, everyone is first compared with the
-    bucket's smallest id. Only buckets that then still hold several components
-    are compared in full, in blocks; pairs whose distances from that smallest
-    id already rule out a link are skipped. Links are confirmed on full sets.
+    compared. Within a bucket of the index, everyone is first compared with its
+    hub, the member that meets most others in all its buckets: in a group of
+    edited copies, that is close to their original. Only buckets that then still
+    hold several components are compared in full, in blocks; pairs whose
+    shingles lost and added against the hub already rule out a link are skipped, and
+    so are those whose signatures lie four standard deviations below the
+    threshold. Links are confirmed on full sets.
     """
     described = docs.select("doc_id", "text").mapInArrow(
         _describe, "doc_id long, n_shingles long, set_print binary, signature binary").checkpoint()
@@ -163,15 +167,20 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
                     F.first("n_shingles").alias("n_shingles"))).checkpoint()
     reps = classes.filter("rep is not null")
     keys = reps.select("rep", "signature").mapInArrow(_keys, "bucket long, slot int, rep long")
-    buckets = keys.groupBy("bucket").agg(F.min("rep").alias("hub"), F.count("*").alias("members")).filter("members > 1")
-    shared = keys.join(buckets, "bucket").filter("rep != hub").checkpoint()
+    buckets = keys.groupBy("bucket").agg(F.count("*").alias("members")).filter("members > 1")
+    shared = keys.join(buckets, "bucket").checkpoint()
+    met = shared.groupBy("rep").agg(F.sum("members").alias("met"))
+    hubs = (shared.join(met, "rep").groupBy("bucket").agg(F.max(F.struct("met", (-F.col("rep")).alias("rep"))).alias("top"))
+            .select("bucket", (-F.col("top.rep")).alias("hub")))
+    shared = shared.join(hubs, "bucket").filter("rep != hub").checkpoint()
 
     linked = F.expr(f"100 * common >= {percent} * (n_a + n_b - common)")
     to_hub = _confirm(docs, shared.select(F.col("hub").alias("a"), F.col("rep").alias("b")).distinct()).checkpoint()
     links = to_hub.filter(linked).select("a", "b")
     parts = connected_components(links)
 
-    gaps = to_hub.select(F.col("a").alias("hub"), F.col("b").alias("rep"), (F.expr("n_a + n_b - 2 * common")).alias("gap"))
+    gaps = to_hub.select(F.col("a").alias("hub"), F.col("b").alias("rep"), F.expr("n_a - common").alias("lost"),
+                         F.expr("n_b - common").alias("added"))
     members = (shared.filter("members > 2").join(parts, F.col("rep") == F.col("node"), "left")
                .withColumn("component", F.coalesce("component", "rep")).drop("node", "members"))
     mixed = (members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))

@@ -8,6 +8,7 @@ are kept for each class; what is rare in a class falls back on shorter ones.
 from __future__ import annotations
 
 import pickle
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -60,7 +61,7 @@ class ToxicityModel:
         x, starts = letters(texts)
         real = np.ones(len(x), bool)
         real[(starts[:-1, None] + np.arange(ORDER)).ravel()] = False
-        value = self.seen[ORDER - 1][slots(x, ORDER)]
+        value = self.seen[ORDER - 1][slots(x, ORDER)].astype(np.float32)
         value[~real] = 0
         open_ = np.flatnonzero(np.isnan(value))
         value[open_] = 0
@@ -133,7 +134,7 @@ def _tables(texts: dict[int, list[str]]) -> tuple[list[np.ndarray], list[np.ndar
         seen.append(table)
         unseen.append(np.log(rest[1]) - np.log(rest[0]))
         probability = now
-    return seen, unseen
+    return [t.astype(np.float16) for t in seen], [t.astype(np.float16) for t in unseen]
 
 
 def _calibrate(evidence: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
@@ -168,7 +169,7 @@ def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model.scale = _calibrate(evidence, labels, (each / each.min())[labels])
     else:
         model.scale = (0.0, 4.0 if texts[1] else -4.0)
-    yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], ["model"])
+    yield pa.RecordBatch.from_arrays([pa.array([zlib.compress(pickle.dumps(model), 1)], pa.binary())], ["model"])
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 10_000) -> ToxicityModel:
@@ -184,7 +185,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 10_000) ->
     rows = (docs.select("doc_id", "text").filter("text is not null")
             .join(F.broadcast(labelled_sample(known, "doc_id", sample)), "doc_id").select("label", "text", "of_label"))
     found = rows.repartition(1).mapInArrow(_fit, "model binary").collect()
-    return pickle.loads(found[0]["model"]) if found else ToxicityModel(*_tables({0: [], 1: []}), (0.0, -4.0))
+    return pickle.loads(zlib.decompress(found[0]["model"])) if found else ToxicityModel(*_tables({0: [], 1: []}), (0.0, -4.0))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
