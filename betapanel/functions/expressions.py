@@ -41,9 +41,10 @@ def normalize_symbol(c: Column | str) -> Column:
 def parse_date_text(c: Column | str) -> Column:
     """First ten characters read as an ISO date (``yyyy-MM-dd``); NULL when unreadable.
 
-    A cast, rather than a pattern parse, keeps this inside generated code.
+    The cast alone would also read partial dates such as ``2024-01``.
     """
-    return F.substring(_col(c), 1, 10).try_cast("date")
+    text = F.substring(_col(c), 1, 10)
+    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), text.try_cast("date"))
 
 
 def parse_date_strict(c: Column | str) -> Column:
@@ -57,8 +58,10 @@ def parse_date_strict(c: Column | str) -> Column:
 
 def parse_number(c: Column | str) -> Column:
     """Decimal text as a finite double; NULL for 'n/a', 'NaN', infinities, empty or NULL."""
-    x = _col(c).try_cast("double")
-    return F.when(~F.isnan(x) & (F.abs(x) < F.lit(_INF)), x)
+    text = _col(c)
+    x = text.try_cast("double")  # also reads type suffixes and hexadecimal numbers
+    decimal = text.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$")
+    return F.when(decimal & ~F.isnan(x) & (F.abs(x) < F.lit(_INF)), x)
 
 
 def parse_volume(c: Column | str) -> Column:

@@ -89,16 +89,22 @@ def forecast_train(training: DataFrame, on_error: str = "skip") -> DataFrame:
 def forecast_predict(model: DataFrame, periods: int = DEFAULT_PERIODS,
                      level: float = DEFAULT_LEVEL) -> DataFrame:
     """``periods`` daily forecasts per fitted symbol after its last training date."""
+    return _forecast(model.withColumn("h", F.explode(F.sequence(F.lit(1), F.lit(periods)))), level)
+
+
+def _forecast(ahead: DataFrame, level: float) -> DataFrame:
+    """Forecast with interval for each model row, ``h`` calendar days after its last training date."""
     z = NormalDist().inv_cdf((1 + level) / 2)
-    h = F.col("h").cast("double")
+    # The model moves once a bar, so calendar days count by the share of them that had one.
+    pace = F.coalesce(F.try_divide((F.col("n_dates") - 1).cast("double"), F.date_diff("last_date", "first_date")), F.lit(1.0))
+    h = F.col("h") * pace
     t1 = (F.col("n_dates") - 1).cast("double")
     spread = F.coalesce(F.try_divide(h, t1), F.lit(0.0))
     width = F.lit(z) * F.col("sigma") * F.sqrt(h * (1 + spread))
     point = F.col("last_value") + h * F.col("mu")
-    return (model.select("*", F.explode(F.sequence(F.lit(1), F.lit(periods))).alias("h"))
-            .select("symbol", F.date_add("last_date", F.col("h")).alias("date"),
-                    point.alias("forecast"), (point - width).alias("lower_bound"),
-                    (point + width).alias("upper_bound")))
+    return ahead.select("symbol", F.date_add("last_date", F.col("h")).alias("date"),
+                        point.alias("forecast"), (point - width).alias("lower_bound"),
+                        (point + width).alias("upper_bound"))
 
 
 def to_forecast_raw(predictions: DataFrame) -> DataFrame:
@@ -185,8 +191,8 @@ def forecast_backtest(training: DataFrame, holdout_days: int = DEFAULT_PERIODS,
     """Held-out accuracy of the forecaster, per symbol.
 
     Each series' last ``holdout_days`` calendar days are held out; the model is
-    fitted on the rest and forecasts ``2 * holdout_days`` days ahead (enough to
-    reach every held-out day when the series has a gap before its cut). Output:
+    fitted on the rest and forecasts each held-out day, however long the series'
+    gap before its cut is. Output:
     training points, held-out days scored, mean absolute error, the share of
     held-out betas inside the interval, and the mean interval width.
     """
@@ -196,7 +202,8 @@ def forecast_backtest(training: DataFrame, holdout_days: int = DEFAULT_PERIODS,
     held = (marked.filter(F.col("date") > F.col("_cut"))
             .groupBy("symbol", "date").agg(F.avg("rolling_beta").alias("actual")))
     model = forecast_train(train)
-    scored = forecast_predict(model, 2 * holdout_days, level).join(held, ["symbol", "date"])
+    ahead = held.join(model, "symbol").withColumn("h", F.date_diff("date", "last_date"))
+    scored = _forecast(ahead.drop("date", "actual"), level).join(held, ["symbol", "date"])
     inside = ((F.col("actual") >= F.col("lower_bound")) & (F.col("actual") <= F.col("upper_bound"))).cast("double")
     return (scored.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("n_scored"),

@@ -24,6 +24,7 @@ from betapanel.functions import (
     parse_volume,
 )
 from betapanel.sources.schemas import BAR_COLUMNS
+from betapanel.sources.tables import TableStore
 
 log = logging.getLogger(__name__)
 
@@ -167,16 +168,11 @@ def all_missing_requests(universe: DataFrame, missing: DataFrame) -> DataFrame:
             .filter(F.col("missing") == F.col("requested")).select("request_id"))
 
 
-def report_rows(df: DataFrame, what: str, limit: int = 50) -> int:
-    """Log a bounded sample of ``df`` and how many rows it has; return the count.
-
-    One action fetches at most ``limit + 1`` rows; the full count runs only
-    when there are more.
-    """
-    sample = [r.asDict() for r in df.limit(limit + 1).collect()]
-    n = len(sample) if len(sample) <= limit else df.count()
-    if n:
-        log.warning("%s: %d row(s), e.g. %s", what, n, sample[:limit])
+def report_rows(store: TableStore, table: str, df: DataFrame, what: str) -> int:
+    """Write every row of ``df`` to the report ``table``, log how many there are and return that."""
+    store.replace(table, df)
+    if n := store.row_count(table):
+        log.warning("%s: %d row(s), listed in table %s", what, n, table)
     return n
 
 

@@ -128,10 +128,11 @@ def ingest_bars(store: TableStore, landed: DataFrame, requests: DataFrame,
     ``require_benchmark`` names a symbol that has none.
     """
     universe = ingest.universe_filter(requests)
-    ingest.report_rows(ingest.empty_requests(requests), "requests with an empty symbol list")
+    ingest.report_rows(store, "report_empty_requests", ingest.empty_requests(requests),
+                       "requests with an empty symbol list")
     batch = stash(ingest.ingest_batch(landed, requests, lookback))
     present = batch.select("symbol").distinct()
-    ingest.report_rows(universe.join(present, "symbol", "left_anti"),
+    ingest.report_rows(store, "report_missing_symbols", universe.join(present, "symbol", "left_anti"),
                        "requested symbols without quotes (skipped)")
     if present.isEmpty():
         raise ingest.IngestError("no requested symbol has quotes; no table was replaced")
@@ -153,7 +154,9 @@ def stage_load(store: TableStore, batch: DataFrame) -> int:
 
 
 def full_refresh(store: TableStore, staged: DataFrame) -> DataFrame:
-    """Replace the raw table with one first-landed row per (symbol, date) of ``staged``."""
+    """Replace the raw table with one first-landed row per (symbol, date) of ``staged``, unless that is empty."""
+    if staged.isEmpty():
+        raise ingest.IngestError("nothing is staged; raw bars left unchanged")
     return publish(store, RAW, ingest.full_refresh(staged))
 
 

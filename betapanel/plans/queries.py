@@ -21,6 +21,9 @@ from betapanel.plans.derived import Derived
 from betapanel.plans.inputs import Inputs
 from betapanel.sources.tables import default_store
 
+#: Day that the named queries run for; jobs take it as an argument.
+AS_OF = "2026-01-01"
+
 # --- sources and ingest ------------------------------------------------------
 
 
@@ -37,7 +40,8 @@ def coerce_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def universe_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, de-duplicated ticker universe of every request; empty requests are reported."""
     requests = Inputs(spark, data_dir).requests()
-    ingest.report_rows(ingest.empty_requests(requests), "requests with an empty symbol list")
+    ingest.report_rows(default_store(spark), "report_empty_requests", ingest.empty_requests(requests),
+                       "requests with an empty symbol list")
     return ingest.universe_filter(requests)
 
 
@@ -46,7 +50,7 @@ def missing_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     universe = ingest.universe_filter(inp.requests())
     missing = ingest.missing_symbols(universe, inp.quotes())
-    ingest.report_rows(ingest.all_missing_requests(universe, missing),
+    ingest.report_rows(default_store(spark), "report_failed_requests", ingest.all_missing_requests(universe, missing),
                        "requests all of whose symbols are missing (failed)")
     return missing
 
@@ -237,29 +241,29 @@ def investment_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- forecasting ---------------------------------------------------------------
 
 
-def training_window(spark: SparkSession, data_dir: str, as_of: _dt.date | str | None = None) -> DataFrame:
+def training_window(spark: SparkSession, data_dir: str, as_of: _dt.date | str = AS_OF) -> DataFrame:
     d = Derived(Inputs(spark, data_dir), reuse=("bars",))
-    return forecast.training_window(d.volatility, as_of or forecast.default_as_of(d.bars))
+    return forecast.training_window(d.volatility, as_of)
 
 
-def beta_forecast_train(spark: SparkSession, data_dir: str, as_of: _dt.date | str | None = None) -> DataFrame:
+def beta_forecast_train(spark: SparkSession, data_dir: str, as_of: _dt.date | str = AS_OF) -> DataFrame:
     """Store the training rows and one fitted beta model per instrument."""
     d = Derived(Inputs(spark, data_dir), reuse=("bars",))
-    model = jobs.beta_forecast_train(default_store(spark), d.volatility, as_of or forecast.default_as_of(d.bars))
+    model = jobs.beta_forecast_train(default_store(spark), d.volatility, as_of)
     return model.select("symbol", "n_points", "first_date", "last_date")
 
 
-def beta_forecast_predict(spark: SparkSession, data_dir: str, as_of: _dt.date | str | None = None) -> DataFrame:
+def beta_forecast_predict(spark: SparkSession, data_dir: str, as_of: _dt.date | str = AS_OF) -> DataFrame:
     """Train, then forecast 30 days per instrument and store the normalized predictions."""
     beta_forecast_train(spark, data_dir, as_of)
     return jobs.beta_forecast_predict(default_store(spark))
 
 
 def beta_forecast_backtest(spark: SparkSession, data_dir: str,
-                           as_of: _dt.date | str | None = None) -> DataFrame:
+                           as_of: _dt.date | str = AS_OF) -> DataFrame:
     """Hold out each instrument's last 30 days of betas and score the forecaster on them."""
     d = Derived(Inputs(spark, data_dir), reuse=("bars",))
-    training = forecast.training_window(d.volatility, as_of or forecast.default_as_of(d.bars))
+    training = forecast.training_window(d.volatility, as_of)
     return forecast.forecast_backtest(training)
 
 
@@ -356,7 +360,7 @@ def refresh_downstream(spark: SparkSession, data_dir: str, on_violation: str = "
     return jobs.refresh_downstream(store, bars, vol, Derived(inp).predictions, inp.seed(), on_violation)
 
 
-def refresh_marts(spark: SparkSession, data_dir: str, as_of: _dt.date | str | None = None,
+def refresh_marts(spark: SparkSession, data_dir: str, as_of: _dt.date | str = AS_OF,
                   on_violation: str = "log") -> DataFrame:
     """All marts, forecasts and checks in one job; returns row counts per table."""
     inp = Inputs(spark, data_dir)

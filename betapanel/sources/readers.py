@@ -12,7 +12,7 @@ def _read(spark: SparkSession, schema, path, fmt: str) -> DataFrame:
     """One scan over a path, a glob, or a list of paths (e.g. one file per landing batch)."""
     reader = spark.read.schema(schema).format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", True).option("mode", "FAILFAST")
+        reader = reader.options(**schemas.CSV_OPTIONS)
     return reader.load(path if isinstance(path, str) else list(path))
 
 
@@ -44,6 +44,10 @@ def read_forecast_raw(spark: SparkSession, path: str, fmt: str = "parquet") -> D
     return _read(spark, schemas.FORECAST_RAW, path, fmt)
 
 
-def read_wide_downloads(spark: SparkSession, path: str, fmt: str = "parquet",
-                        tickers=schemas.CORE_TICKERS) -> DataFrame:
+def read_wide_downloads(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Download frames with every ticker that has a ``close_TICKER`` column in the files."""
+    reader = spark.read.format(fmt)
+    if fmt == "csv":
+        reader = reader.option("header", True)
+    tickers = [c.removeprefix("close_") for c in reader.load(path).columns if c.startswith("close_")]
     return _read(spark, schemas.wide_downloads_schema(tickers), path, fmt)

@@ -57,11 +57,12 @@ BAR_COLUMNS = [f.name for f in BARS.fields]
 
 # Fields of a multi-ticker download frame; each becomes a FIELD_TICKER column.
 WIDE_FIELDS = ("open", "high", "low", "close", "adj_close", "volume")
-# Tickers of the standard download: the benchmark and the eleven sector funds.
-CORE_TICKERS = ("spy", "xlk", "xlf", "xly", "xli", "xle", "xlb", "xlv", "xlu", "xlc", "xlp", "xlre")
 
+# A header that names other columns, or in another order, is an error rather than read by position.
+CSV_OPTIONS = {"header": "true", "enforceSchema": "false", "mode": "FAILFAST"}
 
-def wide_downloads_schema(tickers=CORE_TICKERS, fields=WIDE_FIELDS) -> T.StructType:
+
+def wide_downloads_schema(tickers, fields=WIDE_FIELDS) -> T.StructType:
     """Schema of a multi-ticker frame: download id, date, then FIELD_TICKER doubles."""
     cols = [T.StructField("download_id", T.LongType()),
             T.StructField("date", T.TimestampNTZType())]

@@ -18,7 +18,9 @@ The merge is also idempotent: replaying a micro-batch after a crash (state
 published, progress not yet recorded) yields the same state. Together with
 the checkpoint this gives exactly-once results across stops and restarts.
 
-The raw table is stored in hash buckets of the symbol. A micro-batch reads and
+The bars of all landed symbols are kept as the stream's state, apart from the raw
+table that other jobs replace too. The raw table is published from it whole, for
+the symbols requested by then. The state is stored in hash buckets of the symbol. A micro-batch reads and
 rewrites only the buckets its files touch; the new table version points the
 other buckets at their existing files, so the cost of a micro-batch follows the
 symbols it carries, not the size of the table.
@@ -39,7 +41,9 @@ from betapanel.sources.tables import TableStore
 log = logging.getLogger(__name__)
 
 RAW = "market_data"
-# The raw table keeps each bar's landing time and batch, so later files can be
+STATE = "quote_state"
+STATE_BUCKETS = "quote_state_buckets"
+# The state keeps each bar's landing time and batch, so later files can be
 # compared with the bar already kept.
 STATE_COLUMNS = [*schemas.BAR_COLUMNS, "landed_at", "batch_id"]
 DEFAULT_BUCKETS = 64
@@ -59,10 +63,25 @@ def merge_candidates(state: DataFrame | None, candidates: DataFrame,
     return ingest.lookback_bars(winners, lookback)
 
 
-def _batch_candidates(batch: DataFrame, universe: DataFrame) -> DataFrame:
+def _batch_candidates(batch: DataFrame) -> DataFrame:
     parsed = ingest.coerce_types(batch).filter(F.col("date").isNotNull())
-    kept = parsed.join(universe, "symbol", "left_semi")
-    return ingest.dedup_keep_first(kept).select(*STATE_COLUMNS)
+    return ingest.dedup_keep_first(parsed).select(*STATE_COLUMNS)
+
+
+def publish_raw(store: TableStore, requests: DataFrame) -> DataFrame:
+    """Replace the raw bars table by the state's bars of all symbols requested by now."""
+    if not store.exists(STATE):
+        return store.ensure(RAW, schemas.BARS)
+    universe = ingest.universe_filter(requests).select("symbol").distinct()
+    return store.replace(RAW, store.read(STATE).join(universe, "symbol", "left_semi").select(*schemas.BAR_COLUMNS))
+
+
+def _check_buckets(store: TableStore, buckets: int) -> None:
+    """Remember the state's number of buckets; another one would split symbols between old and new buckets."""
+    if not store.exists(STATE_BUCKETS):
+        store.replace(STATE_BUCKETS, store.spark.range(1).select(F.lit(buckets).alias("buckets")), rows=1)
+    elif (known := store.read(STATE_BUCKETS).first()["buckets"]) != buckets:
+        raise ValueError(f"the stream's state has {known} buckets, not {buckets}")
 
 
 def start_quote_stream(spark: SparkSession, landing_path: str, requests: DataFrame, store: TableStore,
@@ -72,19 +91,22 @@ def start_quote_stream(spark: SparkSession, landing_path: str, requests: DataFra
     """Start the ingest stream over ``landing_path``.
 
     ``available_now`` processes every file present and stops (a scheduled
-    catch-up run); otherwise the query keeps polling for new files.
+    catch-up run), and the caller then publishes the raw table; otherwise the
+    query keeps polling for new files and publishes after each micro-batch.
     """
-    universe = ingest.universe_filter(requests).select("symbol").distinct().cache()
+    _check_buckets(store, buckets)
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        candidates = _batch_candidates(batch, universe).withColumn("bucket", symbol_bucket(buckets))
+        candidates = _batch_candidates(batch).withColumn("bucket", symbol_bucket(buckets))
         # At most `buckets` values.
         touched = [r[0] for r in candidates.select("bucket").distinct().collect()]
         if not touched:
             return
-        state = store.read_parts(RAW, touched)
+        state = store.read_parts(STATE, touched)
         merged = merge_candidates(state, candidates.drop("bucket"), lookback)
-        store.replace_parts(RAW, merged.withColumn("bucket", symbol_bucket(buckets)), "bucket", touched)
+        store.replace_parts(STATE, merged.withColumn("bucket", symbol_bucket(buckets)), "bucket", touched)
+        if not available_now:
+            publish_raw(store, requests)
         log.info("micro-batch %d merged into %d bucket(s)", epoch_id, len(touched))
 
     # Landing folders nest by day, so new files are looked up recursively.
@@ -92,7 +114,7 @@ def start_quote_stream(spark: SparkSession, landing_path: str, requests: DataFra
               .option("recursiveFileLookup", "true")
               .option("maxFilesPerTrigger", max_files_per_trigger))
     if fmt == "csv":
-        reader = reader.option("header", True)
+        reader = reader.options(**schemas.CSV_OPTIONS)
     writer = (reader.load(landing_path).writeStream
               .foreachBatch(merge)
               .option("checkpointLocation", checkpoint_location))
@@ -109,4 +131,4 @@ def quote_stream_ingest(spark: SparkSession, landing_path: str, requests: DataFr
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return store.read(RAW).select(*schemas.BAR_COLUMNS)
+    return publish_raw(store, requests)

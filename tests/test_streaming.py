@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from frames import landed_frame, requests_frame
 from support import diff_rows
 
 from betapanel.operators import ingest
 from betapanel.sources.tables import TableStore
-from betapanel.streaming.quote_stream import quote_stream_ingest
+from betapanel.plans import jobs
+from betapanel.streaming.quote_stream import quote_stream_ingest, start_quote_stream
 
 T = dt.datetime(2026, 1, 1, 3, 0)
 
@@ -49,3 +51,20 @@ def test_stream_matches_batch_after_restart(spark, scratch_dir):
                                                   ("XLK", "2024-01-05")}
     spy3 = [r for r in got if r[0] == "SPY" and str(r[1]) == "2024-01-03"][0]
     assert spy3[3] == 99.0
+
+
+def test_stream_and_batch_share_the_raw_table(spark, scratch_dir):
+    """Batch, stream, a later request, then batch again: the raw table always equals the batch ingest."""
+    landing, ckpt = f"{scratch_dir}/landing", f"{scratch_dir}/ckpt"
+    store = TableStore(spark, f"{scratch_dir}/tables")
+    everything = landed_frame(spark, [r for rows in FILES for r in rows])
+    everything.coalesce(1).write.parquet(f"{landing}/all")
+    few = requests_frame(spark, [(1, T, "SPY", "2200")])
+    more = requests_frame(spark, [(1, T, "SPY", "2200"), (2, T, "QQQ", "2200")])
+    for requests in (few, more):
+        want = [tuple(r) for r in jobs.ingest_bars(store, everything, requests).collect()]
+        streamed = quote_stream_ingest(spark, landing, requests, store, ckpt)
+        assert diff_rows([tuple(r) for r in streamed.collect()], want) == []
+        assert diff_rows([tuple(r) for r in store.read("market_data").collect()], want) == []
+    with pytest.raises(ValueError):
+        start_quote_stream(spark, landing, more, store, ckpt, buckets=7)
