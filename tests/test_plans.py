@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from support import data_dir
 
 from betapanel.plans import queries as q
@@ -44,8 +46,9 @@ def test_benchmark_filter_reaches_stored_returns(spark):
 
 def test_dedup_aggregates_before_the_shuffle(spark):
     text = formatted(q.dedup_keep_first(spark, data_dir("sf0.001")))
-    assert "partial_min" in text
-    assert text.index("partial_min") > text.index("Exchange") or "Exchange" in text
+    exchange = re.compile(r"^\(\d+\) Exchange", re.M)  # operators are described from the scan upwards
+    below, _, above = text.partition("partial_min")
+    assert exchange.search(above) and not exchange.search(below)
 
 
 def test_benchmark_join_falls_back_to_a_shuffle(spark):
