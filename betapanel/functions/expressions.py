@@ -66,7 +66,8 @@ def parse_number(c: Column | str) -> Column:
 
 def parse_volume(c: Column | str) -> Column:
     """Share count text rounded to a whole number, halves away from zero; NULL if out of range."""
-    return F.round(parse_number(c), 0).try_cast("bigint")
+    shares = F.round(parse_number(c), 0)
+    return F.when(F.abs(shares) < F.lit(2.0 ** 63), shares.try_cast("bigint"))
 
 
 def nan_to_null(c: Column | str) -> Column:

@@ -67,17 +67,18 @@ _LAST_DOUBLE = float("inf")
 _LAST_LONG = (1 << 63) - 1
 
 
-def _nulls_last(*cols: str) -> list:
-    """Struct fields that order the parsed value ``cols`` ascending with NULLs last.
+def _last_value(field: str) -> F.Column:
+    """Stands for NULL in a minimum, so that NULL comes last: parsed prices are finite, volumes below the largest long."""
+    return F.lit(_LAST_LONG if field == "volume" else _LAST_DOUBLE)
 
-    Parsed prices are finite and volumes are below the largest long, so the
-    sentinel that replaces NULL sorts after every real value.
-    """
-    out = []
-    for c in cols:
-        sentinel = _LAST_LONG if c == "volume" else _LAST_DOUBLE
-        out.append(F.coalesce(F.col(c), F.lit(sentinel)))
-    return out
+
+def _nulls_last(*fields: str) -> list:
+    return [F.coalesce(F.col(f), _last_value(f)).alias(f) for f in fields]
+
+
+def _values_of(winner: str) -> list:
+    """The price and volume columns of a winning struct, with their NULLs back."""
+    return [F.nullif(F.col(f"{winner}.{f}"), _last_value(f)).alias(f) for f in ("open", "close", "low", "high", "volume")]
 
 
 def dedup_keep_first(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -87,16 +88,12 @@ def dedup_keep_first(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
     close with NULL last; the remaining values only break exact ties so the
     choice never depends on file order. Rows without a date are dropped.
     """
-    order = [F.col("landed_at"), F.col("batch_id"), *_nulls_last("close", "open", "high", "low", "volume")]
-    order += [F.col(c) for c in keep]
-    best = F.min(F.struct(*[o.alias(f"k{i}") for i, o in enumerate(order)],
-                          *[F.col(c) for c in ("open", "close", "low", "high", "volume", *keep)]))
+    order = F.struct("landed_at", "batch_id", *_nulls_last("close", "open", "high", "low", "volume"), *keep)
     winners = (parsed.filter(F.col("date").isNotNull())
                .groupBy("symbol", "date")
-               .agg(best.alias("w"), F.count(F.lit(1)).alias("copies")))
-    return winners.select("symbol", "date", "w.open", "w.close", "w.low", "w.high", "w.volume",
-                          F.col("w.k0").alias("landed_at"), F.col("w.k1").alias("batch_id"),
-                          "copies", *[F.col(f"w.{c}") for c in keep])
+               .agg(F.min(order).alias("w"), F.count(F.lit(1)).alias("copies")))
+    return winners.select("symbol", "date", *_values_of("w"), "w.landed_at", "w.batch_id", "copies",
+                          *[F.col(f"w.{c}") for c in keep])
 
 
 def dedup_row_number(parsed: DataFrame) -> DataFrame:
@@ -106,12 +103,10 @@ def dedup_row_number(parsed: DataFrame) -> DataFrame:
     last at each step, so the result is the same for any file order or
     partitioning.
     """
-    order = _nulls_last("open", "high", "low", "close", "volume")
-    best = F.min(F.struct(*[o.alias(f"k{i}") for i, o in enumerate(order)],
-                          "open", "close", "low", "high", "volume"))
     return (parsed.filter(F.col("date").isNotNull())
-            .groupBy("symbol", "date").agg(best.alias("w"))
-            .select("symbol", "date", "w.open", "w.close", "w.low", "w.high", "w.volume"))
+            .groupBy("symbol", "date")
+            .agg(F.min(F.struct(*_nulls_last("open", "high", "low", "close", "volume"))).alias("w"))
+            .select("symbol", "date", *_values_of("w")))
 
 
 def distinct_rows(parsed: DataFrame) -> DataFrame:

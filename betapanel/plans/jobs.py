@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from betapanel.functions import BENCHMARK
 from betapanel.operators import forecast, ingest, quality, regime, returns, risk
-from betapanel.sources.tables import TableStore, stash
+from betapanel.sources.tables import TableStore
 
 log = logging.getLogger(__name__)
 
@@ -105,14 +105,21 @@ def publish_raw_bars(store: TableStore, batch: DataFrame) -> DataFrame:
     is replaced only when the stage has no repeated (symbol, date) and at
     least one row; otherwise the previous raw table stays as it was.
     """
-    stage = publish(store, STAGE, batch)
-    counts = quality.key_counts(stage, STAGE).first()
+    return _publish_written(store, store.write(STAGE, batch, ORDER[STAGE]))
+
+
+def _publish_written(store: TableStore, path: str) -> DataFrame:
+    """Point the stage, and after the check of its keys the raw table, at one stored batch."""
+    batch = store.spark.read.parquet(path)
+    counts = quality.key_counts(batch, STAGE).first()
+    store.point(STAGE, path, counts["total_rows"])
     log.info("staged %d row(s) over %d key(s)", counts["total_rows"], counts["distinct_keys"])
     if counts["duplicated_keys"]:
         raise ingest.IngestError(f"{counts['duplicated_keys']} repeated (symbol, date) key(s) in the stage")
     if not counts["total_rows"]:
         raise ingest.IngestError("no requested symbol has quotes; raw bars left unchanged")
-    return publish(store, RAW, stage, rows=counts["total_rows"])
+    store.point(RAW, path, counts["total_rows"])
+    return batch
 
 
 def ingest_bars(store: TableStore, landed: DataFrame, requests: DataFrame,
@@ -120,25 +127,25 @@ def ingest_bars(store: TableStore, landed: DataFrame, requests: DataFrame,
                 require_benchmark: str | None = None) -> DataFrame:
     """Landed text quotes of the requested universe to the raw bars table.
 
-    The cleaned batch is stored once in the session's shared checkpoint
-    folder, so the reports and checks below reuse it instead of
-    rescanning the landings. Empty requests and requested symbols without
-    quotes are reported and skipped; the job fails, before any table is
-    replaced, when no requested symbol has quotes or when
+    The cleaned batch is written once: the reports and checks below read it,
+    and then both the stage and the raw table point at it. Empty requests and
+    requested symbols without quotes are reported and skipped; the job fails,
+    before any table is replaced, when no requested symbol has quotes or when
     ``require_benchmark`` names a symbol that has none.
     """
     universe = ingest.universe_filter(requests)
     ingest.report_rows(store, "report_empty_requests", ingest.empty_requests(requests),
                        "requests with an empty symbol list")
-    batch = stash(ingest.ingest_batch(landed, requests, lookback))
+    path = store.write(STAGE, ingest.ingest_batch(landed, requests, lookback), ORDER[STAGE])
+    batch = store.spark.read.parquet(path)
     present = batch.select("symbol").distinct()
     ingest.report_rows(store, "report_missing_symbols", universe.join(present, "symbol", "left_anti"),
                        "requested symbols without quotes (skipped)")
-    if present.isEmpty():
+    if batch.isEmpty():
         raise ingest.IngestError("no requested symbol has quotes; no table was replaced")
     if require_benchmark is not None and batch.filter(F.col("symbol") == require_benchmark).isEmpty():
         raise ingest.IngestError(f"benchmark {require_benchmark} has no bars; no table was replaced")
-    return publish_raw_bars(store, batch)
+    return _publish_written(store, path)
 
 
 def stage_load(store: TableStore, batch: DataFrame) -> int:

@@ -19,7 +19,7 @@ from betapanel.operators import forecast, ingest, quality, regime, returns, risk
 from betapanel.plans import jobs
 from betapanel.plans.derived import Derived
 from betapanel.plans.inputs import Inputs
-from betapanel.sources.tables import default_store
+from betapanel.sources.tables import default_store, stash
 
 #: Day that the named queries run for; jobs take it as an argument.
 AS_OF = "2026-01-01"
@@ -49,7 +49,7 @@ def missing_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requested tickers with no landed quotes; requests with none at all are reported."""
     inp = Inputs(spark, data_dir)
     universe = ingest.universe_filter(inp.requests())
-    missing = ingest.missing_symbols(universe, inp.quotes())
+    missing = stash(ingest.missing_symbols(universe, inp.quotes()))  # the report and the result share one scan
     ingest.report_rows(default_store(spark), "report_failed_requests", ingest.all_missing_requests(universe, missing),
                        "requests all of whose symbols are missing (failed)")
     return missing
@@ -312,11 +312,13 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.check_unique(_checked(spark, data_dir).published_tables())
+    d = Derived(Inputs(spark, data_dir), reuse=("clean", "volatility"))
+    return quality.check_unique(d.published_tables(tuple(quality.UNIQUE)))
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.check_accepted_values(_checked(spark, data_dir).published_tables())
+    d = Derived(Inputs(spark, data_dir), reuse=("clean", "volatility"))
+    return quality.check_accepted_values(d.published_tables(tuple(quality.ACCEPTED_VALUES)))
 
 
 def check_suite(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,14 +10,19 @@ failed write leaves the previous version in place.
 Layout under ``root``::
 
     <name>/data/<version>/part-*.parquet
-    <name>/commits/<version>/part-*.json   version, part, path, rows
+    <name>/commits/<day>/<version>/part-*.json   version, part, path, rows
+
+Reading a table looks up the newest day's newest marker and reads that one only,
+so it costs the same after any number of versions. Two tables may point at one
+data folder, so that a checked stage becomes the next table without a copy.
 
 A version is usually one data folder. A table written by parts (see
 :meth:`TableStore.replace_parts`) lists one folder per part in its marker, so a
 new version can replace some parts and point the others at the folders of the
 previous version.
 
-Superseded versions stay on storage; a retention job removes them.
+Superseded versions stay on storage for readers that still use them;
+:meth:`TableStore.unused_folders` lists what can be removed.
 """
 
 from __future__ import annotations
@@ -27,7 +32,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 _COMMIT_SCHEMA = "version string, part string, path string, rows bigint"
 
@@ -37,6 +41,18 @@ def _new_version() -> str:
     return f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    """A path and its file system, whichever storage it is on."""
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop, hadoop.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+
+def _listed(spark: SparkSession, folder: str) -> list[str]:
+    """Names in a folder; none if it does not exist."""
+    path, files = _hadoop_path(spark, folder)
+    return [f.getPath().getName() for f in files.listStatus(path)] if files.exists(path) else []
+
+
 class TableStore:
     """Named tables under one root folder (a shared file system or object store)."""
 
@@ -57,33 +73,61 @@ class TableStore:
         task's rows before writing (no shuffle), so Parquet min/max statistics
         let later filters on those columns skip row groups.
         """
-        version = _new_version()
-        path = f"{self._table_dir(name)}/data/{version}"
-        if cluster_by:
-            df = df.sortWithinPartitions(*cluster_by)
-        df.write.mode("errorifexists").parquet(path)
+        path = self.write(name, df, cluster_by)
         written = self.spark.read.parquet(path)
         if rows is None:
             rows = written.count()  # answered from Parquet footers
-        self._commit(name, version, [(None, path, int(rows))])
+        self.point(name, path, rows)
         return written
 
+    def write(self, name: str, df: DataFrame, cluster_by: tuple[str, ...] = ()) -> str:
+        """Store ``df`` in a new data folder of ``name`` that no reader sees until a table points at it."""
+        path = f"{self._table_dir(name)}/data/{_new_version()}"
+        if cluster_by:
+            df = df.sortWithinPartitions(*cluster_by)
+        df.write.mode("errorifexists").parquet(path)
+        return path
+
+    def point(self, name: str, path: str, rows: int) -> None:
+        """Make a stored data folder the content of table ``name``."""
+        self._commit(name, _new_version(), [(None, path, int(rows))])
+
     def _commit(self, name: str, version: str, entries: list[tuple[str | None, str, int]]) -> None:
         marker = self.spark.range(1).select(F.explode(F.array(*[
             F.struct(F.lit(version).alias("version"), F.lit(part).cast("string").alias("part"),
                      F.lit(path).alias("path"), F.lit(rows).cast("bigint").alias("rows"))
             for part, path, rows in entries])).alias("e")).select("e.*")
-        marker.write.mode("errorifexists").json(f"{self._table_dir(name)}/commits/{version}")
+        marker.write.mode("errorifexists").json(f"{self._table_dir(name)}/commits/{version[:8]}/{version}")
         self._committed[name] = ([path for _, path, _ in entries], sum(r for _, _, r in entries))
 
+    def _newest_marker(self, name: str) -> str | None:
+        """Folder of the newest commit marker; only its day's markers are listed."""
+        commits = f"{self._table_dir(name)}/commits"
+        for day in sorted(_listed(self.spark, commits), reverse=True):
+            for version in sorted(_listed(self.spark, f"{commits}/{day}"), reverse=True):
+                marker = f"{commits}/{day}/{version}"
+                if any(file.startswith("part-") for file in _listed(self.spark, marker)):
+                    return marker
+        return None
+
     def _entries(self, name: str) -> list:
         """(part, path, rows) rows of the newest committed version."""
-        try:
-            commits = self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self._table_dir(name)}/commits/*")
-            newest = commits.agg(F.max("version").alias("version"))
-            return commits.join(newest, "version").select("part", "path", "rows").collect()
-        except AnalysisException:
-            return []
+        marker = self._newest_marker(name)
+        return self.spark.read.schema(_COMMIT_SCHEMA).json(marker).select("part", "path", "rows").collect() if marker else []
+
+    def unused_folders(self, older_than: _dt.timedelta = _dt.timedelta(days=7)) -> list[str]:
+        """Data folders that no table's newest version points at, written longer ago than ``older_than``.
+
+        Nothing is deleted here: the owner of the storage removes them, once no
+        running job reads them any more.
+        """
+        tables = _listed(self.spark, self.root)
+        used = [e["path"] for name in tables for e in self._entries(name)]
+        limit = f"{_dt.datetime.now(_dt.timezone.utc) - older_than:%Y%m%dT%H%M%S%f}"
+        stored = [f"{self._table_dir(name)}/data/{version}" for name in tables
+                  for version in _listed(self.spark, f"{self._table_dir(name)}/data") if version < limit]
+        in_use = {path.split("/data/")[0] + "/data/" + path.split("/data/")[-1].split("/")[0] for path in used}
+        return sorted(set(stored) - in_use)
 
     def replace_parts(self, name: str, df: DataFrame, part_col: str, parts: list) -> DataFrame:
         """Publish a version in which the listed parts come from ``df`` and all others stay.
@@ -176,4 +220,16 @@ def stash(df: DataFrame) -> DataFrame:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before stashing a stage")
     path = f"{base.rstrip('/')}/betapanel-stash/{_new_version()}"
     df.write.mode("errorifexists").parquet(path)
+    _stashed.append(path)
     return spark.read.parquet(path)
+
+
+#: Folders that this process stashed stages in.
+_stashed: list[str] = []
+
+
+def drop_stashes(spark: SparkSession) -> None:
+    """Remove the stages stashed by this process; call it when no DataFrame that reads them is needed any more."""
+    while _stashed:
+        path, files = _hadoop_path(spark, _stashed.pop())
+        files.delete(path, True)
