@@ -123,3 +123,24 @@ def investment_type_mix(risk: DataFrame) -> DataFrame:
     """Per date and label, the number of rows and their mean horizon return."""
     return risk.groupBy("date", "investment_type").agg(
         F.count(F.lit(1)).alias("n"), F.avg("total_return_pct").alias("mean_return_pct"))
+
+
+def regime_episodes(regime: DataFrame, concentrated: float = 1.2) -> DataFrame:
+    """Unbroken episodes of the market being offensive, defensive or neutral, from the regime mart.
+
+    The sign of the sentiment spread tells a date's regime; dates without a
+    spread break no episode. ``concentrated_dates`` counts an episode's dates on
+    which the focus fund's ratio exceeds ``concentrated``. The mart has one row
+    a date, so the one window over all of them is bounded by the calendar.
+    """
+    spread = F.col("sentiment_spread")
+    dates = regime.filter(spread.isNotNull()).withColumn(
+        "regime", F.when(spread > 0, "offensive").when(spread < 0, "defensive").otherwise("neutral"))
+    by_date = Window.orderBy("date")
+    starts = F.coalesce((F.lag("regime").over(by_date) != F.col("regime")).cast("int"), F.lit(1))
+    return (dates.withColumn("starts", starts).withColumn("episode", F.sum("starts").over(by_date))
+            .groupBy("episode", "regime")
+            .agg(F.min("date").alias("start_date"), F.max("date").alias("end_date"), F.count("*").alias("n_dates"),
+                 F.avg(spread).alias("mean_spread"),
+                 F.count_if(F.col("tech_bubble_ratio") > concentrated).alias("concentrated_dates"))
+            .drop("episode"))

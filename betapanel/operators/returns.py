@@ -71,3 +71,27 @@ def horizon_return(clean: DataFrame, horizon: int = DEFAULT_HORIZON) -> DataFram
             .filter(F.col("lagged_close").isNotNull())
             .withColumn("total_return_pct",
                         divide_or_null(F.col("close") - F.col("lagged_close"), "lagged_close") * 100))
+
+
+def split_adjusted_bars(bars: DataFrame, most: int = 10) -> DataFrame:
+    """Closes without the jumps of share splits.
+
+    A close that is 1/k of the last positive one before it, for a whole k from 2
+    to ``most`` and to within k/32, marks a split of one share into k
+    (``split_ratio`` k); k times as much marks k shares that became one (1/k).
+    Every close is divided by the ratios of its symbol's later bars.
+    """
+    close = F.col("close")
+    before = F.last(F.when(close > 0, close), ignorenulls=True).over(by_symbol().rowsBetween(Window.unboundedPreceding, -1))
+
+    def whole(ratio: F.Column) -> F.Column:
+        k = F.round(ratio)
+        return F.when(k.between(2, most) & (F.abs(ratio - k) <= k / 32), k)
+
+    ratio = F.when(close > 0, F.coalesce(whole(F.col("before") / F.nullif(close, F.lit(0.0))),
+                                         1 / whole(close / F.col("before"))))
+    later = Window.partitionBy("symbol").orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, -1)
+    return (bars.select("symbol", "date", "close", before.alias("before"))
+            .withColumn("split_ratio", F.coalesce(ratio, F.lit(1.0)))
+            .select("symbol", "date", "close", "split_ratio",
+                    (close / F.coalesce(F.product("split_ratio").over(later), F.lit(1.0))).alias("adjusted_close")))

@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from betapanel.functions import BENCHMARK
-from betapanel.operators import forecast, ingest, quality, regime, returns, risk
-from betapanel.sources.tables import TableStore
+from betapanel.operators import forecast, ingest, quality, regime, returns, risk, seed_history
+from betapanel.sources.tables import TableStore, stash
 
 log = logging.getLogger(__name__)
 
@@ -40,6 +40,7 @@ MODEL = "sector_volatility_model"
 FORECAST_RAW = "sector_volatility_forecast"
 PREDICTION = "sector_volatility_prediction"
 QUARANTINE = "quote_quarantine"
+SEED_HISTORY = "sector_metadata_history"
 
 # Presentation order of each published table. Publishing sorts each task's
 # rows by these keys (no shuffle); ``present`` applies the full order for display.
@@ -184,6 +185,12 @@ def seed_load(store: TableStore, seed: DataFrame) -> DataFrame:
     return store.replace(SEED, seed.select("symbol", "sector_name", "approx_weight_pct"))
 
 
+def record_seed(store: TableStore, seed: DataFrame, day: str) -> DataFrame:
+    """Bring the stored history of the sector seed up to the load of ``day``."""
+    history = store.ensure(SEED_HISTORY, seed_history.VERSIONS)
+    return store.replace(SEED_HISTORY, seed_history.next_versions(history, seed_history.one_row_per_symbol(seed), day))
+
+
 # --- upstream ----------------------------------------------------------------
 
 def benchmark_rows(bars_or_returns: DataFrame, benchmark: str = BENCHMARK) -> int:
@@ -203,6 +210,32 @@ def refresh_upstream(store: TableStore, bars: DataFrame, seed: DataFrame,
     return vol
 
 
+def refresh_increment(store: TableStore, landed: DataFrame, requests: DataFrame, seed: DataFrame,
+                      lookback: int = ingest.DEFAULT_LOOKBACK) -> DataFrame:
+    """Apply newly landed quotes to the published bars and volatility mart; return the mart's new rows.
+
+    Only the new landings are parsed. Bars that are published already stay, as
+    the earliest landing wins. The mart is rebuilt from the published bars,
+    which the lookback bounds: a late bar of the benchmark changes every
+    instrument's betas. Both tables are replaced once both are
+    written. A ticker requested only now needs a whole ingest.
+    """
+    bars, mart = store.read(RAW), store.read(VOLATILITY)
+    new = stash(ingest.ingest_batch(landed, requests, lookback).join(bars.select("symbol", "date"), ["symbol", "date"], "left_anti"))
+    if new.isEmpty():
+        return mart.limit(0)
+    merged = store.write(RAW, ingest.lookback_bars(bars.unionByName(new), lookback), ORDER[RAW])
+    bars = store.spark.read.parquet(merged)
+    daily = stash(returns.daily_returns(returns.clean_bars(bars)))
+    small = benchmark_rows(daily) <= risk.BENCHMARK_BROADCAST_MAX_ROWS
+    updated = store.write(VOLATILITY, risk.sector_volatility(daily, seed, broadcast_benchmark=small), ORDER[VOLATILITY])
+    after = store.spark.read.parquet(updated)
+    rows = bars.count(), after.count()
+    store.point(RAW, merged, rows[0])
+    store.point(VOLATILITY, updated, rows[1])
+    return after.join(mart.select("symbol", "date").distinct(), ["symbol", "date"], "left_anti").select(after.columns)
+
+
 # --- forecasting -------------------------------------------------------------
 
 def beta_forecast_train(store: TableStore, volatility: DataFrame, as_of: _dt.date | str,
@@ -255,6 +288,19 @@ def refresh_downstream(store: TableStore, bars: DataFrame, volatility: DataFrame
     return _counts_frame(store.spark, out.counts)
 
 
+def refresh_forecast(store: TableStore, as_of: _dt.date | str, on_violation: str = "raise") -> DataFrame:
+    """Train and predict on the published volatility mart, then rebuild and check the marts that show the result."""
+    beta_forecast_train(store, store.read(VOLATILITY), as_of)
+    beta_forecast_predict(store)
+    refresh_published_downstream(store, on_violation)
+    return store.read(COMBINED)
+
+
+def refresh_published_downstream(store: TableStore, on_violation: str = "raise") -> DataFrame:
+    """:func:`refresh_downstream` over the tables that earlier jobs published."""
+    return refresh_downstream(store, *map(store.read, (RAW, VOLATILITY, PREDICTION, SEED)), on_violation)
+
+
 def refresh_marts(store: TableStore, landed: DataFrame, requests: DataFrame, seed: DataFrame,
                   as_of: _dt.date | str | None = None, on_violation: str = "raise") -> DataFrame:
     """Every mart from landed quotes and the seed, with forecasts and all checks.

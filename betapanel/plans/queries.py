@@ -15,8 +15,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from betapanel.operators import forecast, ingest, quality, regime, returns, risk
-from betapanel.plans import jobs
+from betapanel.operators import factors, forecast, ingest, quality, regime, returns, risk
+from betapanel.plans import jobs, named_tables
 from betapanel.plans.derived import Derived
 from betapanel.plans.inputs import Inputs
 from betapanel.sources.tables import default_store, stash
@@ -145,6 +145,16 @@ def horizon_return(spark: SparkSession, data_dir: str) -> DataFrame:
     return Derived(Inputs(spark, data_dir)).horizon
 
 
+def split_adjusted_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closes of the ingested bars without the jumps of share splits."""
+    return returns.split_adjusted_bars(Derived(Inputs(spark, data_dir)).bars)
+
+
+def sector_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Independent factors behind the core sector funds' returns."""
+    return factors.return_factors(Derived(Inputs(spark, data_dir)).daily)
+
+
 def bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.bar_gaps(Derived(Inputs(spark, data_dir), reuse=("bars",)).bars)
 
@@ -218,6 +228,11 @@ def market_regime(spark: SparkSession, data_dir: str) -> DataFrame:
     return Derived(Inputs(spark, data_dir)).market_regime
 
 
+def market_regime_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the market was offensive or defensive, and for how long."""
+    return regime.regime_episodes(Derived(Inputs(spark, data_dir)).market_regime)
+
+
 def sector_beta_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return regime.sector_beta_matrix(Derived(Inputs(spark, data_dir)).volatility)
 
@@ -368,3 +383,18 @@ def refresh_marts(spark: SparkSession, data_dir: str, as_of: _dt.date | str = AS
     inp = Inputs(spark, data_dir)
     return jobs.refresh_marts(default_store(spark), inp.quotes(), inp.requests(), inp.seed(), as_of,
                               on_violation)
+
+
+def refresh_forecast(spark: SparkSession, data_dir: str, as_of: _dt.date | str = AS_OF,
+                     on_violation: str = "log") -> DataFrame:
+    """Publish the volatility mart, then run the forecast job on it alone; returns the combined mart."""
+    refresh_upstream(spark, data_dir)
+    return jobs.refresh_forecast(default_store(spark), as_of, on_violation)
+
+
+def publish_named_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all tables, name them in the catalog and count the rows behind each name."""
+    refresh_downstream(spark, data_dir)
+    store = default_store(spark)
+    jobs.publish(store, jobs.PREDICTION, Derived(Inputs(spark, data_dir)).predictions)
+    return named_tables.publish_names(store)
