@@ -81,19 +81,19 @@ def _values_of(winner: str) -> list:
     return [F.nullif(F.col(f"{winner}.{f}"), _last_value(f)).alias(f) for f in ("open", "close", "low", "high", "volume")]
 
 
-def dedup_keep_first(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def dedup_keep_first(parsed: DataFrame, keep: tuple[str, ...] = (), then: tuple[str, ...] = ()) -> DataFrame:
     """One row per (symbol, date): the first landed copy, and how many copies there were.
 
     Order: earliest ``landed_at``, then smallest ``batch_id``, then smallest
-    close with NULL last; the remaining values only break exact ties so the
-    choice never depends on file order. Rows without a date are dropped.
+    close with NULL last, then the columns in ``then``; the remaining values only break exact ties so the
+    choice never depends on file order. Rows without a date are dropped. ``keep`` and ``then`` are returned too.
     """
-    order = F.struct("landed_at", "batch_id", *_nulls_last("close", "open", "high", "low", "volume"), *keep)
+    order = F.struct("landed_at", "batch_id", *_nulls_last("close"), *then, *_nulls_last("open", "high", "low", "volume"), *keep)
     winners = (parsed.filter(F.col("date").isNotNull())
                .groupBy("symbol", "date")
                .agg(F.min(order).alias("w"), F.count(F.lit(1)).alias("copies")))
     return winners.select("symbol", "date", *_values_of("w"), "w.landed_at", "w.batch_id", "copies",
-                          *[F.col(f"w.{c}") for c in keep])
+                          *[F.col(f"w.{c}") for c in (*then, *keep)])
 
 
 def dedup_row_number(parsed: DataFrame) -> DataFrame:
@@ -224,6 +224,27 @@ def full_refresh(parsed: DataFrame) -> DataFrame:
     return dedup_keep_first(parsed).select(*BAR_COLUMNS)
 
 
+def typed_or_rejected(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed bars with their file of all rows with a real date, and the landed rows without one."""
+    date = parse_date_text("date")
+    return coerce_types(landed.filter(date.isNotNull()), keep=("file_name",)), landed.filter(date.isNull())
+
+
+def file_accounts(landed: DataFrame, rejected: DataFrame, kept: DataFrame) -> DataFrame:
+    """What became of each landed file's rows: rejected, kept as a bar, or superseded by another row."""
+    def count(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("file_name").agg(F.count("*").alias(name))
+
+    def of_file(counts: DataFrame) -> F.Column:
+        return F.col("read.file_name").eqNullSafe(counts["file_name"])
+
+    refused, bars = count(rejected, "rows_rejected"), count(kept, "rows_kept")
+    found = (count(landed, "rows_read").alias("read").join(refused, of_file(refused), "left").join(bars, of_file(bars), "left")
+             .select("read.file_name", "rows_read", F.coalesce("rows_rejected", F.lit(0)).alias("rows_rejected"),
+                     F.coalesce("rows_kept", F.lit(0)).alias("rows_kept")))
+    return found.withColumn("rows_superseded", F.expr("rows_read - rows_rejected - rows_kept"))
+
+
 def quote_quarantine(landed: DataFrame) -> DataFrame:
     """Every landed row the ingest drops, repairs or nulls, once per broken rule.
 

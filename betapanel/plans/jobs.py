@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from betapanel.functions import BENCHMARK
 from betapanel.operators import forecast, ingest, quality, regime, returns, risk, seed_history
+from betapanel.sources.schemas import BAR_COLUMNS, BARS
 from betapanel.sources.tables import TableStore, stash
 
 log = logging.getLogger(__name__)
@@ -40,6 +41,7 @@ MODEL = "sector_volatility_model"
 FORECAST_RAW = "sector_volatility_forecast"
 PREDICTION = "sector_volatility_prediction"
 QUARANTINE = "quote_quarantine"
+REJECTED = "rejected_quotes"
 SEED_HISTORY = "sector_metadata_history"
 
 # Presentation order of each published table. Publishing sorts each task's
@@ -94,7 +96,6 @@ def _counts_frame(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFra
 
 def ensure_tables(store: TableStore) -> None:
     """Create the raw and stage bar tables, empty, if they do not exist yet."""
-    from betapanel.sources.schemas import BARS
     for name in (RAW, STAGE):
         store.ensure(name, BARS)
 
@@ -180,6 +181,22 @@ def quote_quarantine(store: TableStore, landed_with_ids: DataFrame) -> DataFrame
     return store.replace(QUARANTINE, ingest.quote_quarantine(landed_with_ids))
 
 
+def ingest_files(store: TableStore, landed: DataFrame, seed: DataFrame) -> DataFrame:
+    """Every landed file's bars to the raw table, rows without a real date to their own; returns each file's account.
+
+    All symbols and dates are loaded. The seed table is replaced too.
+    """
+    landed = stash(landed)
+    typed, rejected = ingest.typed_or_rejected(landed)
+    kept = stash(ingest.dedup_keep_first(typed, then=("file_name",)))
+    if kept.isEmpty():
+        raise ingest.IngestError("no landed row has a date; raw bars left unchanged")
+    rejected = store.replace(REJECTED, rejected)
+    publish(store, RAW, kept.select(*BAR_COLUMNS))
+    seed_load(store, seed)
+    return ingest.file_accounts(landed, rejected, kept)
+
+
 def seed_load(store: TableStore, seed: DataFrame) -> DataFrame:
     """Replace the seed table with the declared-schema sector dimension, unchanged."""
     return store.replace(SEED, seed.select("symbol", "sector_name", "approx_weight_pct"))

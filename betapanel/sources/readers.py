@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import csv
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,10 +14,31 @@ from betapanel.sources import schemas
 
 def _read(spark: SparkSession, schema, path, fmt: str) -> DataFrame:
     """One scan over a path, a glob, or a list of paths (e.g. one file per landing batch)."""
-    reader = spark.read.schema(schema).format(fmt)
-    if fmt == "csv":
-        reader = reader.options(**schemas.CSV_OPTIONS)
-    return reader.load(path if isinstance(path, str) else list(path))
+    path = path if isinstance(path, str) else list(path)
+    return read_csv(spark, schema, path) if fmt == "csv" else spark.read.schema(schema).format(fmt).load(path)
+
+
+def read_csv(spark: SparkSession, schema, path) -> DataFrame:
+    """CSV files with header lines, whose columns may stand in any order and beside others.
+
+    Files with the same header are read together, so there are as many scans as
+    different headers. A file that lacks a column of ``schema``, or names one
+    twice, is refused.
+    Values that don't fit their column's type are errors.
+    """
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("path"),
+                                         F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"))
+    first = lines.groupBy("path").agg(F.min_by("value", "place").alias("header"))
+    parts = []
+    for header, files in first.groupBy("header").agg(F.collect_list("path")).collect():
+        files = [unquote(file) for file in files]
+        names = next(csv.reader([header.removeprefix("\ufeff")]))
+        if wrong := [f.name for f in schema if names.count(f.name) != 1]:
+            raise ValueError(f"{files[0]} must have each of these columns once: {', '.join(wrong)}")
+        text = ", ".join(f"c{i} string" for i in range(len(names)))
+        rows = spark.read.schema(text).options(**schemas.CSV_FORMAT, mode="FAILFAST").csv(files)
+        parts.append(rows.select(*[F.col(f"c{names.index(f.name)}").cast(f.dataType).alias(f.name) for f in schema]))
+    return reduce(DataFrame.unionAll, parts) if parts else spark.createDataFrame([], schema)
 
 
 def read_landed_quotes(spark: SparkSession, path, fmt: str = "parquet",

@@ -58,8 +58,10 @@ BAR_COLUMNS = [f.name for f in BARS.fields]
 # Fields of a multi-ticker download frame; each becomes a FIELD_TICKER column.
 WIDE_FIELDS = ("open", "high", "low", "close", "adj_close", "volume")
 
+# Quotes inside values are doubled, as spreadsheets and downloaders write them, and values may hold line breaks.
+CSV_FORMAT = {"header": "true", "escape": '"', "multiLine": "true"}
 # A header that names other columns, or in another order, is an error rather than read by position.
-CSV_OPTIONS = {"header": "true", "enforceSchema": "false", "mode": "FAILFAST"}
+CSV_OPTIONS = {**CSV_FORMAT, "enforceSchema": "false", "mode": "FAILFAST"}
 
 
 def wide_downloads_schema(tickers, fields=WIDE_FIELDS) -> T.StructType:

@@ -47,6 +47,8 @@ STATE_BUCKETS = "quote_state_buckets"
 # compared with the bar already kept.
 STATE_COLUMNS = [*schemas.BAR_COLUMNS, "landed_at", "batch_id"]
 DEFAULT_BUCKETS = 64
+#: Landed files that one micro-batch takes, by their size.
+DEFAULT_BATCH = "16g"
 
 
 def symbol_bucket(buckets: int = DEFAULT_BUCKETS) -> F.Column:
@@ -86,7 +88,7 @@ def _check_buckets(store: TableStore, buckets: int) -> None:
 
 def start_quote_stream(spark: SparkSession, landing_path: str, requests: DataFrame, store: TableStore,
                        checkpoint_location: str, fmt: str = "parquet",
-                       lookback: int = ingest.DEFAULT_LOOKBACK, max_files_per_trigger: int = 8,
+                       lookback: int = ingest.DEFAULT_LOOKBACK, max_bytes_per_trigger: str = DEFAULT_BATCH,
                        available_now: bool = True, buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
     """Start the ingest stream over ``landing_path``.
 
@@ -112,7 +114,7 @@ def start_quote_stream(spark: SparkSession, landing_path: str, requests: DataFra
     # Landing folders nest by day, so new files are looked up recursively.
     reader = (spark.readStream.schema(schemas.LANDED_QUOTES).format(fmt)
               .option("recursiveFileLookup", "true")
-              .option("maxFilesPerTrigger", max_files_per_trigger))
+              .option("maxBytesPerTrigger", max_bytes_per_trigger))
     if fmt == "csv":
         reader = reader.options(**schemas.CSV_OPTIONS)
     writer = (reader.load(landing_path).writeStream
@@ -124,10 +126,10 @@ def start_quote_stream(spark: SparkSession, landing_path: str, requests: DataFra
 
 def quote_stream_ingest(spark: SparkSession, landing_path: str, requests: DataFrame, store: TableStore,
                         checkpoint_location: str, fmt: str = "parquet",
-                        lookback: int = ingest.DEFAULT_LOOKBACK, max_files_per_trigger: int = 8) -> DataFrame:
+                        lookback: int = ingest.DEFAULT_LOOKBACK, max_bytes_per_trigger: str = DEFAULT_BATCH) -> DataFrame:
     """Catch up on every landed file, then return the raw bars table."""
     query = start_quote_stream(spark, landing_path, requests, store, checkpoint_location, fmt,
-                               lookback, max_files_per_trigger, available_now=True)
+                               lookback, max_bytes_per_trigger, available_now=True)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
