@@ -36,7 +36,7 @@ def read_csv(spark: SparkSession, schema, path) -> DataFrame:
         if wrong := [f.name for f in schema if names.count(f.name) != 1]:
             raise ValueError(f"{files[0]} must have each of these columns once: {', '.join(wrong)}")
         text = ", ".join(f"c{i} string" for i in range(len(names)))
-        rows = spark.read.schema(text).options(**schemas.CSV_FORMAT, mode="FAILFAST").csv(files)
+        rows = spark.read.schema(text).options(**schemas.CSV_READ).csv(files)
         parts.append(rows.select(*[F.col(f"c{names.index(f.name)}").cast(f.dataType).alias(f.name) for f in schema]))
     return reduce(DataFrame.unionAll, parts) if parts else spark.createDataFrame([], schema)
 

@@ -60,8 +60,10 @@ WIDE_FIELDS = ("open", "high", "low", "close", "adj_close", "volume")
 
 # Quotes inside values are doubled, as spreadsheets and downloaders write them, and values may hold line breaks.
 CSV_FORMAT = {"header": "true", "escape": '"', "multiLine": "true"}
+# An empty field is NULL, unless it is quoted: that is empty text.
+CSV_READ = {**CSV_FORMAT, "nullValue": "\0", "mode": "FAILFAST"}
 # A header that names other columns, or in another order, is an error rather than read by position.
-CSV_OPTIONS = {**CSV_FORMAT, "enforceSchema": "false", "mode": "FAILFAST"}
+CSV_OPTIONS = {**CSV_READ, "enforceSchema": "false"}
 
 
 def wide_downloads_schema(tickers, fields=WIDE_FIELDS) -> T.StructType:

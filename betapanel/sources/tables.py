@@ -93,7 +93,7 @@ class TableStore:
         self._commit(name, _new_version(), [(None, path, int(rows))])
 
     def _commit(self, name: str, version: str, entries: list[tuple[str | None, str, int]]) -> None:
-        marker = self.spark.range(1).select(F.explode(F.array(*[
+        marker = self.spark.range(0, 1, 1, 1).select(F.explode(F.array(*[
             F.struct(F.lit(version).alias("version"), F.lit(part).cast("string").alias("part"),
                      F.lit(path).alias("path"), F.lit(rows).cast("bigint").alias("rows"))
             for part, path, rows in entries])).alias("e")).select("e.*")

@@ -24,10 +24,10 @@ def test_wide_downloads_keep_every_ticker(spark, scratch_dir):
     assert readers.read_wide_downloads(spark, f"{scratch_dir}/wide").first()["close_qqq"] == 4.0
 
 
-def test_csv_header_in_another_order_is_refused(spark, scratch_dir):
+def test_csv_header_in_another_order_is_read_by_name(spark, scratch_dir):
     spark.sql("select 'tech' as sector_name, 'XLK' as symbol, 30D as approx_weight_pct").write.option("header", True).csv(f"{scratch_dir}/seed")
-    with pytest.raises(Exception):
-        readers.read_sector_metadata(spark, f"{scratch_dir}/seed", "csv").collect()
+    seed = readers.read_sector_metadata(spark, f"{scratch_dir}/seed", "csv").collect()
+    assert [tuple(r) for r in seed] == [("XLK", "tech", 30.0)]
 
 
 def test_weekday_series_stays_on_its_line_and_gaps_are_scored(spark):
