@@ -41,7 +41,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--as-of", default=None, help="training cut-off; default: day after the newest bar")
     parser.add_argument("--log-violations", action="store_true", help="log failed checks instead of failing")
     parser.add_argument("--landing", help="folder the quote files land in (stream)")
-    parser.add_argument("--batch-size", default="16g", help="bytes of landed files in a micro-batch (stream)")
+    parser.add_argument("--batch-size", type=int, default=16 << 30, help="bytes of landed files in a micro-batch (stream)")
     parser.add_argument("--checkpoint", help="stream progress folder (stream)")
     parser.add_argument("--continuous", action="store_true", help="keep the stream running")
     args = parser.parse_args(argv)

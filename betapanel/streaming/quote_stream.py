@@ -47,8 +47,8 @@ STATE_BUCKETS = "quote_state_buckets"
 # compared with the bar already kept.
 STATE_COLUMNS = [*schemas.BAR_COLUMNS, "landed_at", "batch_id"]
 DEFAULT_BUCKETS = 64
-#: Landed files that one micro-batch takes, by their size.
-DEFAULT_BATCH = "16g"
+#: Landed files that one micro-batch takes, by their size in bytes.
+DEFAULT_BATCH = 16 << 30
 
 
 def symbol_bucket(buckets: int = DEFAULT_BUCKETS) -> F.Column:
@@ -88,7 +88,7 @@ def _check_buckets(store: TableStore, buckets: int) -> None:
 
 def start_quote_stream(spark: SparkSession, landing_path: str, requests: DataFrame, store: TableStore,
                        checkpoint_location: str, fmt: str = "parquet",
-                       lookback: int = ingest.DEFAULT_LOOKBACK, max_bytes_per_trigger: str = DEFAULT_BATCH,
+                       lookback: int = ingest.DEFAULT_LOOKBACK, max_bytes_per_trigger: int = DEFAULT_BATCH,
                        available_now: bool = True, buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
     """Start the ingest stream over ``landing_path``.
 
@@ -126,7 +126,7 @@ def start_quote_stream(spark: SparkSession, landing_path: str, requests: DataFra
 
 def quote_stream_ingest(spark: SparkSession, landing_path: str, requests: DataFrame, store: TableStore,
                         checkpoint_location: str, fmt: str = "parquet",
-                        lookback: int = ingest.DEFAULT_LOOKBACK, max_bytes_per_trigger: str = DEFAULT_BATCH) -> DataFrame:
+                        lookback: int = ingest.DEFAULT_LOOKBACK, max_bytes_per_trigger: int = DEFAULT_BATCH) -> DataFrame:
     """Catch up on every landed file, then return the raw bars table."""
     query = start_quote_stream(spark, landing_path, requests, store, checkpoint_location, fmt,
                                lookback, max_bytes_per_trigger, available_now=True)

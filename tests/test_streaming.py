@@ -39,9 +39,9 @@ def test_stream_matches_batch_after_restart(spark, scratch_dir):
     for i, rows in enumerate(FILES):
         landed_frame(spark, rows).coalesce(1).write.parquet(f"{landing}/part{i}")
         if i == 1:
-            quote_stream_ingest(spark, landing, requests, store, ckpt, lookback=3, max_bytes_per_trigger="1b")
+            quote_stream_ingest(spark, landing, requests, store, ckpt, lookback=3, max_bytes_per_trigger=1)
     # Restart from the same checkpoint: only the new file is read.
-    streamed = quote_stream_ingest(spark, landing, requests, store, ckpt, lookback=3, max_bytes_per_trigger="1b")
+    streamed = quote_stream_ingest(spark, landing, requests, store, ckpt, lookback=3, max_bytes_per_trigger=1)
     everything = landed_frame(spark, [r for rows in FILES for r in rows])
     batch = ingest.ingest_batch(everything, requests, lookback=3)
     got = [tuple(r) for r in streamed.collect()]
