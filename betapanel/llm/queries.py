@@ -8,10 +8,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from betapanel.llm import chat_format, decontaminate, language, mixing, near_duplicates, shards, token_files, toxicity, url_rules, vector_links
+from betapanel.llm import (chat_format, decontaminate, language, mixing, near_duplicates, packing, search_index, shards, token_alignment,
+                           token_files, toxicity, url_rules, vector_links)
+from betapanel.sources.tables import stash
 
 #: The id that ends each document in token files.
 END_ID = 1
+#: The id that ends each document in packed sequences.
+PACKED_END_ID = 2
 #: Host, path and verdict of the site rules for crawled pages.
 SITE_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 
@@ -25,12 +29,17 @@ def _fold(folds: int):
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
-def tokenizer_json() -> str:
-    """The word tokenizer among the public ones in the folder that TOKENIZER_DIR names."""
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+def tokenizer_file(name: str) -> bytes:
+    """One of the public tokenizers in the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
 
 
+def tokenizer_json() -> str:
+    """The word tokenizer."""
+    return tokenizer_file("word_bpe_49k.json").decode()
+
+
 def token_folder(spark: SparkSession) -> str:
     """A new place for token files in the shared folder of the session."""
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -104,3 +113,28 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     model = toxicity.learn_toxicity(docs, known_labels(spark, folder))
     return toxicity.score_toxicity(docs, model).select("doc_id", F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out"), "score", "predicted")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack all documents into sequences of 4096 tokens and list their pieces."""
+    pieces = packing.pack_documents(table(spark, folder, "documents"), tokenizer_json(), PACKED_END_ID, token_folder(spark))
+    return pieces.select("doc_id", "start", F.col("length").cast("long").alias("length"),
+                         packing.ids_crc32("ids", "id_bytes").alias("ids_crc32"), "doc_tokens", "sequence_id",
+                         F.col("offset").cast("long").alias("offset"))
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """Align the tokens of a byte-level and a sentence-piece tokenizer over all documents."""
+    aligned = token_alignment.align_tokens(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json").decode(),
+                                           tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = stash(aligned.withColumns({"groups_sha256": digest, "row_id": F.monotonically_increasing_id()}).drop("groups"))
+    return (token_alignment.link_strength(aligned, token_alignment.pair_counts(aligned))
+            .select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that resemble each benchmark item most."""
+    path = f"{token_folder(spark)}/index"
+    search_index.write_index(table(spark, folder, "documents"), path)
+    return search_index.search(spark, path, table(spark, folder, "benchmark"))

@@ -12,6 +12,7 @@ import unicodedata
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from re import compile as pattern
 
 import numpy as np
@@ -25,6 +26,9 @@ WIDTHS = ((np.arange(256)[:, None] >> (2 * np.arange(4))) & 3) + 1
 _ODD_SPACE = pattern("[\x1c-\x1f]")
 _SPACES = pattern(r"[ \t\n\r\f\v]+")
 _CUT = pattern(r"[ \t\n\r\f\v]")
+_PLAIN = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes that stand for themselves in vocabularies
+#: The letter that each byte has in the vocabularies of byte-level tokenizers.
+BYTE_LETTERS = {b: chr(b) for b in _PLAIN} | {b: chr(256 + i) for i, b in enumerate(b for b in range(256) if b not in _PLAIN)}
 
 
 class WordTokens(dict):
@@ -39,27 +43,36 @@ class WordTokens(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.model = self.tokenizer.model
         self.kind = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
         self.most, self.old = most, {}
-        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes that stand for themselves in the vocabulary
-        others = (b for b in range(256) if b not in plain)
-        self.letters = {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(others)}
 
     def __missing__(self, word: str) -> bytes:
         ids = self.old.get(word)
         if ids is None:
-            if len(word) > 1 and word[-1] in ".," and word[-2].isalpha():
-                ids = self[word[:-1]] + self[word[-1]]
-            elif "Σ" not in word and "<|" not in word and (low := word.lower()) != word:
-                ids = self[low]
-            elif word.isalpha() and len(word) < 100 and unicodedata.is_normalized("NFC", word) and word.lower() == word:
-                spelled = "".join(map(self.letters.__getitem__, word.encode()))
-                ids = array(self.kind, [t.id for t in self.tokenizer.model.tokenize(spelled)]).tobytes()
-            else:
-                ids = array(self.kind, self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+            ids = self._tokenized(word)
         self[word] = ids
         return ids
 
+    def _tokenized(self, word: str) -> bytes:
+        if word.isascii() and word.isalpha() and len(word) < 100:
+            return self._merged(word) if word.islower() else self[word.lower()]
+        if "Σ" in word or "İ" in word or "<|" in word:  # their lower case depends on what stands around them
+            return self._packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        if len(word) > 1 and word[-1] in ".," and word[-2].isalpha():
+            return self[word[:-1]] + self[word[-1]]
+        if (low := word.lower()) != word:
+            return self[low]
+        if word.isalpha() and len(word) < 100 and unicodedata.is_normalized("NFC", word):
+            return self._merged("".join(map(BYTE_LETTERS.__getitem__, word.encode())))
+        return self._packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
+
+    def _merged(self, spelled: str) -> bytes:
+        return self._packed([t.id for t in self.model.tokenize(spelled)])
+
+    def _packed(self, ids: list[int]) -> bytes:
+        return array(self.kind, ids).tobytes()
+
     def encode(self, text: str, piece: int = 1 << 20) -> bytes:
         """Ids of a whole text, taken in pieces that end at white space."""
         out, at = [], 0
@@ -75,6 +88,12 @@ class WordTokens(dict):
         return b"".join(out)
 
 
+@lru_cache(maxsize=1)
+def word_tokens(tokenizer_json: str) -> WordTokens:
+    """The words that this process has tokenized so far; the tasks of a worker share them."""
+    return WordTokens(tokenizer_json)
+
+
 def pack(values: np.ndarray, lengths: np.ndarray) -> tuple[list[bytes], list[bytes]]:
     """Control and data bytes of runs of numbers; each run begins a control byte of its own."""
     width = 1 + (values > 0xFF) + (values > 0xFFFF).astype(np.int64) + (values > 0xFFFFFF)
@@ -133,7 +152,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, path: str, end_id: i
     spark = docs.sparkSession
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokens(tokenizer_json)
+        words = word_tokens(tokenizer_json)
         end = array(words.kind, [end_id]).tobytes()
         for batch in batches:
             for first in range(0, batch.num_rows, 256):

@@ -40,9 +40,12 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return out[0], out[1]
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of consecutive texts, and where each text's words begin among them."""
-    space = _SPACE[data]
+def word_hashes(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of consecutive texts, and where each text's words begin among them.
+
+    ``between`` tells for each byte whether it separates words.
+    """
+    space = between[data]
     begins = ~space
     begins[1:] &= space[:-1]
     borders = offsets[1:-1]
