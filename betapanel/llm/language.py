@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from re import compile as pattern
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +14,6 @@ from betapanel.llm.arrow import text_slices
 from betapanel.llm.sampling import labelled_sample
 
 DIMENSIONS = 4096
-_LETTER = pattern(r"[^\W\d_]")
 #: Bytes that count: lower-case letters and all bytes of characters outside ASCII; the others are a space.
 _SEEN = np.where((np.arange(256) >= 128) | ((np.arange(256) >= 97) & (np.arange(256) <= 122)), np.arange(256), 32).astype(np.uint32)
 
@@ -120,7 +118,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                known = np.array([bool(t and _LETTER.search(t)) for t in part.column("text").to_pylist()])
+                known = np.array([any(map(str.isalpha, t or "")) for t in part.column("text").to_pylist()])
                 if model.languages:
                     best, cosine = model.nearest(part.column("text"))
                 else:

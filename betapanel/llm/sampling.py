@@ -11,20 +11,18 @@ def sent_if_small(rows: DataFrame, most: int = 2_000_000) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= most else rows
 
 
-def labelled_sample(rows: DataFrame, by: str, most: int, labels: int = 1000) -> DataFrame:
-    """At most ``most`` rows of a table with a label, shared evenly among its labels.
+def labelled_sample(rows: DataFrame, by: str, most: int) -> DataFrame:
+    """About ``most`` rows of a table with a label, shared evenly among its labels; one at least of each.
 
     Returns label, the column ``by`` and of_label (rows of that label in all).
-    Which rows are taken depends on a hash of ``by`` only, so reruns agree. Rows
-    with a null in either column are left out. With more than ``labels``
-    labels, the most frequent ones are used.
+    Which rows are taken depends on a hash of ``by`` only, so reruns agree, and
+    rows that repeat a value of it are taken once. Rows with a null in either
+    column are left out.
     """
     rows = (rows.select("label", by).filter(F.col("label").isNotNull() & F.col(by).isNotNull())
             .withColumn("chance", F.xxhash64(by) / 2.0 ** 64 + 0.5))
-    totals = rows.groupBy("label").agg(F.count("*").alias("of_label"))
-    found = totals.orderBy(F.desc("of_label"), "label").limit(labels).collect()
-    each = max(1, most // max(len(found), 1))
-    totals = rows.sparkSession.createDataFrame([(r["label"], r["of_label"]) for r in found], totals.schema)
-    few = rows.join(F.broadcast(totals), "label").filter(F.col("chance") * F.col("of_label") <= 1.5 * each + 20)
+    totals = (rows.groupBy("label").agg(F.count("*").alias("of_label"), F.approx_count_distinct("chance").alias("different"))).checkpoint()
+    each = max(1, most // max(totals.count(), 1))
+    few = rows.join(totals, "label").filter(F.col("chance") * F.col("different") <= 1.5 * each + 20).dropDuplicates(["label", by])
     nth = F.row_number().over(Window.partitionBy("label").orderBy("chance", by))
     return few.withColumn("nth", nth).filter(F.col("nth") <= each).select("label", by, "of_label")

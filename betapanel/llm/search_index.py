@@ -235,6 +235,7 @@ def _search(index: DataFrame, queries: list, k: int, documents: int, terms: int)
                                              ["query", "doc_id", "score"])
 
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "doc_id"))
-    return (lists.unionByName(index.filter("term is null")).repartition("shard").sortWithinPartitions("shard", "term", "first")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))  # searching a shard takes long for its few bytes
+    return (lists.unionByName(index.filter("term is null")).repartition(tasks, "shard").sortWithinPartitions("shard", "term", "first")
             .mapInArrow(run, "query int, doc_id long, score long").withColumn("rank", rank).filter(F.col("rank") <= k)
             .join(F.broadcast(names), "query").select("item_id", "rank", "doc_id", "score"))

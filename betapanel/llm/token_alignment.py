@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from re import compile as pattern
 
 import numpy as np
@@ -57,18 +57,25 @@ class ByteTokenizer:
 
     def __init__(self, tokenizer_json: str):
         import tiktoken
-        from tokenizers import Tokenizer
 
-        self.own = Tokenizer.from_str(tokenizer_json)
-        self.own.encode_special_tokens = True
+        self.json, content = tokenizer_json, json.loads(tokenizer_json)
         of = {letter: byte for byte, letter in BYTE_LETTERS.items()}
-        special = {t["content"] for t in json.loads(tokenizer_json)["added_tokens"]}
-        ranks = {bytes(map(of.__getitem__, token)): i for token, i in self.own.get_vocab().items() if token not in special}
+        special = {t["content"] for t in content["added_tokens"]}
+        ranks = {bytes(map(of.__getitem__, token)): i for token, i in content["model"]["vocab"].items() if token not in special}
         self.quick = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self.pieces = [b""] * self.own.get_vocab_size()
+        self.pieces = [b""] * (max(content["model"]["vocab"].values()) + 1)
         for piece, i in ranks.items():
             self.pieces[i] = piece
 
+    @cached_property
+    def own(self):
+        """The file's own library; it takes more memory, and only very long words need it."""
+        from tokenizers import Tokenizer
+
+        own = Tokenizer.from_str(self.json)
+        own.encode_special_tokens = True
+        return own
+
     def encode(self, words: list[str]) -> np.ndarray:
         """Ids of words, each with a space before it."""
         long = {w for w in words if len(w) > LONGEST}
@@ -223,7 +230,7 @@ def align_texts(texts: list[str | None], aligned: Aligner) -> tuple[np.ndarray,
     return counts, groups, pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pairs)
 
 
-def align_tokens(docs: DataFrame, a_json: str, b_model: bytes, most_bytes: int = 1 << 22) -> DataFrame:
+def align_tokens(docs: DataFrame, a_json: str, b_model: bytes, most_chars: int = 1 << 21) -> DataFrame:
     """Align the tokens that two tokenizers give for each whole text.
 
     ``docs`` has doc_id and text; further columns are ignored. ``a_json`` is the
@@ -242,7 +249,7 @@ def align_tokens(docs: DataFrame, a_json: str, b_model: bytes, most_bytes: int =
             texts = batch.column("text").to_pylist()
             sizes, first = np.cumsum([len(t or "") for t in texts]), 0
             while first < len(texts):
-                end = max(first + 1, int(np.searchsorted(sizes, (sizes[first - 1] if first else 0) + most_bytes, side="right")))
+                end = max(first + 1, int(np.searchsorted(sizes, (sizes[first - 1] if first else 0) + most_chars, side="right")))
                 counts, groups, pairs = align_texts(texts[first:end], both)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(first, end - first), *map(pa.array, counts),

@@ -1,15 +1,17 @@
 """Toxicity of whole texts: two Kneser-Ney language models, one of toxic and one of ordinary texts.
 
-The models predict each letter from the five before it, so that they know
-inflected and compound insults by their stems. Counts of the longest sequences
-are kept for each class; what is rare in a class falls back on shorter ones.
+The models predict each letter from the four before it, so that they know
+inflected and compound insults by their stems. Each class has its own counts of
+whole sequences. What is rare in a class falls back on shorter sequences, whose
+counts (of the different letters that they follow) both classes share: what
+neither knows tells nothing. A few insults in a long text must not drown in it,
+so the likelihoods are compared over windows of equal length.
 """
 
 from __future__ import annotations
 
-import pickle
-import zlib
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -18,67 +20,99 @@ from pyspark.sql import functions as F
 
 from betapanel.llm.sampling import labelled_sample
 
-ORDER = 6
-SLOTS = 1 << 20
-DISCOUNT = 0.75
+ORDER = 5
+DISCOUNT = 0.95
+#: Letters of a window.
+WINDOW = 12
 
 _SEEN = np.where((np.arange(256) >= 128) | ((np.arange(256) >= 97) & (np.arange(256) <= 122)), np.arange(256), 32).astype(np.uint8)
-_TIMES = np.random.default_rng(11).integers(0, 1 << 32, (ORDER, 256), dtype=np.uint32)
 
 
-def letters(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Lower-cased texts as one run of bytes, with one space for what is no letter; each begins with ORDER spaces."""
+def sequences(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The ORDER letters up to each letter, one byte each, and where each text begins and the last ends.
+
+    Texts are lower-cased and what is no letter counts as one space; each begins
+    with ORDER spaces, whose own sequences are 0.
+    """
     raw = [(" " * ORDER + (t or "").lower() + " ").encode() for t in texts]
     starts = np.append(0, np.cumsum([len(r) for r in raw]))
     x = _SEEN[np.frombuffer(b"".join(raw), np.uint8)]
     keep = np.ones(len(x), bool)
     keep[1:] = (x[1:] != 32) | (x[:-1] != 32)
-    keep[(starts[:-1, None] + np.arange(ORDER)).ravel()] = True
-    return x[keep], np.append(0, np.cumsum(keep))[starts]
+    first = (starts[:-1, None] + np.arange(ORDER)).ravel()
+    keep[first] = True
+    x, starts = x[keep].astype(np.int64), np.append(0, np.cumsum(keep))[starts]
+    out = x.copy()
+    for k in range(1, ORDER):
+        out[k:] |= x[:-k] << (8 * k)
+    out[(starts[:-1, None] + np.arange(ORDER)).ravel()] = 0
+    return out, starts
 
 
-def slots(x: np.ndarray, order: int, at: np.ndarray | None = None) -> np.ndarray:
-    """Table slots of the sequences of ``order`` letters that end at each place, or at the places ``at``."""
-    h = np.full(len(x) if at is None else len(at), order, np.uint32)
-    for k in range(order):
-        if at is None:
-            h[k:] += _TIMES[k][x[:len(x) - k]]
-        else:
-            h += _TIMES[k][x[at - k]]
-    h ^= h >> np.uint32(15)
-    h *= np.uint32(2246822519)
-    return h >> np.uint32(12)
+def _shorter(codes: np.ndarray, letters: int) -> np.ndarray:
+    """Only the last letters of sequences."""
+    return codes & ((1 << (8 * letters)) - 1)
 
 
-class ToxicityModel:
-    """Differences of the classes' log-likelihoods by sequence, and what turns a text's sum into a score."""
+def shared_probabilities(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Kneser-Ney probabilities of the last letter of all sequences one letter shorter than ``codes``.
 
-    def __init__(self, seen: list[np.ndarray], unseen: list[np.ndarray], scale: tuple[float, float]):
-        self.seen, self.unseen, self.scale = seen, unseen, scale
+    Counts are the different letters that a sequence follows, and what they are
+    discounted by goes to the next shorter one.
+    """
+    levels = []
+    for letters in range(ORDER - 1, 0, -1):
+        codes, follows = np.unique(_shorter(codes, letters), return_counts=True)
+        levels.append((letters, codes, follows))
+    _, known, follows = levels.pop()
+    probability = follows / max(follows.sum(), 1)
+    for letters, codes, follows in reversed(levels):
+        _, context = np.unique(codes >> 8, return_inverse=True)
+        total, different = np.bincount(context, follows)[context], np.bincount(context)[context]
+        lower = probability[np.searchsorted(known, _shorter(codes, letters - 1))]
+        known, probability = codes, (np.maximum(follows - DISCOUNT, 0) + DISCOUNT * different * lower) / total
+    return known, probability
+
+
+@dataclass
+class ToxicityModel:
+    """Log-likelihood differences of the classes for known sequences and contexts, and the weights of a text's evidence."""
+
+    codes: np.ndarray = field(default_factory=lambda: np.zeros(1, np.int64))
+    seen: np.ndarray = field(default_factory=lambda: np.zeros(1, np.float32))
+    contexts: np.ndarray = field(default_factory=lambda: np.zeros(1, np.int64))
+    unseen: np.ndarray = field(default_factory=lambda: np.zeros(1, np.float32))
+    weights: tuple[float, float, float] = (0.0, 0.0, -4.0)
+
+    @classmethod
+    def of_counts(cls, codes: np.ndarray, counts: np.ndarray) -> ToxicityModel:
+        """From distinct sequences in order, and how often ordinary and toxic texts have each (two rows)."""
+        known, shared = shared_probabilities(codes)
+        lower = shared[np.searchsorted(known, _shorter(codes, ORDER - 1))]
+        contexts, context = np.unique(codes >> 8, return_inverse=True)
+        likely, rest = [], []
+        for own in counts:
+            total, different = np.bincount(context, own), np.bincount(context, own > 0)
+            rest.append(np.where(total > 0, DISCOUNT * different / np.maximum(total, 1), 1))
+            likely.append(np.maximum(own - DISCOUNT, 0) / np.maximum(total, 1)[context] + rest[-1][context] * lower)
+        return cls(codes, np.log(likely[1] / likely[0]).astype(np.float32), contexts, np.log(rest[1] / rest[0]).astype(np.float32))
 
     def evidence(self, texts: list[str | None]) -> np.ndarray:
-        """Sum of the differences over each text, divided by the square root of its length."""
-        x, starts = letters(texts)
-        real = np.ones(len(x), bool)
-        real[(starts[:-1, None] + np.arange(ORDER)).ravel()] = False
-        value = self.seen[ORDER - 1][slots(x, ORDER)].astype(np.float32)
-        value[~real] = 0
-        open_ = np.flatnonzero(np.isnan(value))
-        value[open_] = 0
-        for order in range(ORDER, 1, -1):  # never seen as a whole: weights of the context, then a shorter sequence
-            if not len(open_):
-                break
-            value[open_] += self.unseen[order - 1][slots(x, order - 1, open_ - 1)]
-            found = self.seen[order - 2][slots(x, order - 1, open_)]
-            known = ~np.isnan(found)
-            value[open_[known]] += found[known]
-            open_ = open_[~known]
-        sums = np.add.reduceat(value.astype(np.float64), starts[:-1])
-        return sums / np.sqrt(np.maximum(np.diff(starts) - ORDER, 1))
+        """For each text: the difference per letter in its most toxic window, the logarithm of its length, and 1."""
+        codes, starts = sequences(texts)
+        at = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
+        value = np.where(self.codes[at] == codes, self.seen[at], np.float32(0)).astype(np.float64)
+        new = np.flatnonzero((self.codes[at] != codes) & (codes > 0))
+        at = np.minimum(np.searchsorted(self.contexts, codes[new] >> 8), len(self.contexts) - 1)
+        value[new] = np.where(self.contexts[at] == codes[new] >> 8, self.unseen[at], 0)
+        sums = np.append(0, np.cumsum(value))
+        windows = (sums[np.minimum(np.arange(len(value)) + WINDOW, np.repeat(starts[1:], np.diff(starts)))] - sums[:-1]) / WINDOW
+        return np.stack([np.maximum.reduceat(windows, starts[:-1]), np.log(np.diff(starts) - ORDER + 1), np.ones(len(texts))], axis=1)
 
     def score(self, texts: list[str | None]) -> np.ndarray:
-        slope, level = self.scale
-        return 1 / (1 + np.exp(-np.clip(slope * self.evidence(texts) + level, -30, 30)))
+        if not texts:
+            return np.zeros(0)
+        return np.concatenate([1 / (1 + np.exp(-np.clip(self.evidence(part) @ self.weights, -30, 30))) for part in _chunks(texts)])
 
 
 def _chunks(texts: list, most: int = 1 << 19) -> Iterator[list]:
@@ -93,99 +127,67 @@ def _chunks(texts: list, most: int = 1 << 19) -> Iterator[list]:
         yield part
 
 
-def _tables(texts: dict[int, list[str]]) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """Count the sequences of both classes and turn them into the model's two tables for each order."""
-    count = np.zeros((ORDER + 1, 2, SLOTS), np.float32)
-    follow = np.zeros((ORDER + 1, 2, SLOTS), np.float32)  # different letters that follow a context
-    context, shorter = np.zeros((2, ORDER + 1, SLOTS), np.int32)
-    for label in (0, 1):
-        for part in _chunks(texts[label]):
-            x, starts = letters(part)
-            real = np.ones(len(x), bool)
-            real[(starts[:-1, None] + np.arange(ORDER)).ravel()] = False
-            at = np.flatnonzero(real)
-            for order in range(1, ORDER + 1):
-                h = slots(x, order, at)
-                new = np.flatnonzero(count[order, label][h] == 0)
-                own, first = np.unique(h[new], return_index=True)
-                count[order, label] += np.bincount(h, minlength=SLOTS)
-                if order > 1:
-                    before = slots(x, order - 1, at[new[first]] - 1)
-                    context[order][own], shorter[order][own] = before, slots(x, order - 1, at[new[first]])
-                    follow[order, label] += np.bincount(before, minlength=SLOTS)
-    probability = np.zeros((2, SLOTS), np.float32)
-    both = count[1].sum(axis=0)
-    probability[:] = both / max(both.sum(), 1)
-    seen, unseen = [np.where(both > 0, 0, np.nan).astype(np.float32)], [np.zeros(1, np.float32)]
-    seen[0][np.isnan(seen[0])] = 0  # letters never met tell nothing
-    for order in range(2, ORDER + 1):
-        own = np.flatnonzero(count[order].sum(axis=0))
-        now, rest = np.zeros((2, SLOTS), np.float32), np.ones((2, SLOTS), np.float32)
-        for label in (0, 1):
-            total = np.bincount(context[order][own], count[order, label][own], SLOTS)
-            there = total > 0
-            rest[label][there] = DISCOUNT * follow[order, label][there] / total[there]
-            rest[label] = np.clip(rest[label], 1e-3, 1)
-            c = context[order][own]
-            now[label][own] = (np.maximum(count[order, label][own] - DISCOUNT, 0) / np.maximum(total[c], 1)
-                               + rest[label][c] * probability[label][shorter[order][own]])
-        table = np.full(SLOTS, np.nan, np.float32)
-        table[own] = np.log(np.maximum(now[1][own], 1e-9)) - np.log(np.maximum(now[0][own], 1e-9))
-        seen.append(table)
-        unseen.append(np.log(rest[1]) - np.log(rest[0]))
-        probability = now
-    return [t.astype(np.float16) for t in seen], [t.astype(np.float16) for t in unseen]
-
-
-def _calibrate(evidence: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
-    """Logistic regression on one number, held back a little from extreme slopes."""
-    slope, level = 0.0, 0.0
+def _calibrate(evidence: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, ...]:
+    """Logistic regression, held back a little from extreme slopes."""
+    found, held = np.zeros(evidence.shape[1]), np.array([0.1] * (evidence.shape[1] - 1) + [1e-3])
     for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(slope * evidence + level, -30, 30)))
-        x = np.stack([evidence, np.ones(len(evidence))])
-        gradient = x @ (weights * (labels - p)) - 0.1 * np.array([slope, 0])
-        step = np.linalg.solve((x * (weights * p * (1 - p))) @ x.T + np.diag([0.1, 1e-3]), gradient)
-        slope, level = slope + np.clip(step[0], -2, 2), level + np.clip(step[1], -4, 4)
-    return max(float(slope), 0.0), float(level)
-
-
-def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    texts: dict[int, list[str]] = {0: [], 1: []}
-    held: list[tuple[str, int]] = []
-    totals = {0: 0, 1: 0}
+        p = 1 / (1 + np.exp(-np.clip(evidence @ found, -30, 30)))
+        gradient = evidence.T @ (weights * (labels - p)) - held * np.append(found[:-1], 0)
+        found = found + np.clip(np.linalg.solve((evidence.T * (weights * p * (1 - p))) @ evidence + np.diag(held), gradient), -3, 3)
+    return tuple(found.tolist())
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for label, text, total in zip(*(batch.column(c).to_pylist() for c in ("label", "text", "of_label"))):
-            totals[label] = total
-            texts[label].append(text)
-    for label in (0, 1):
-        texts[label].sort()  # rows arrive in any order
-        held += [(t, label) for t in texts[label][::5]]
-        texts[label] = [t for i, t in enumerate(texts[label]) if i % 5]
-    model = ToxicityModel(*_tables(texts), (1.0, 0.0))
-    labels = np.array([y for _, y in held])
-    if texts[0] and texts[1]:
-        evidence = np.concatenate([model.evidence(part) for part in _chunks([t for t, _ in held])])
-        each = np.array([totals[y] / max((labels == y).sum(), 1) for y in (0, 1)])
-        model.scale = _calibrate(evidence, labels, (each / each.min())[labels])
-    else:
-        model.scale = (0.0, 4.0 if texts[1] else -4.0)
-    yield pa.RecordBatch.from_arrays([pa.array([zlib.compress(pickle.dumps(model), 1)], pa.binary())], ["model"])
+        labels = batch.column("label").to_numpy()
+        for label in (0, 1):
+            for part in _chunks(batch.column("text").filter(pa.array(labels == label)).to_pylist()):
+                codes, times = np.unique(sequences(part)[0], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(codes), label, np.int32)), pa.array(codes), pa.array(times)],
+                                                 ["label", "code", "times"])
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 10_000) -> ToxicityModel:
     """Fit both language models on whole labelled texts.
 
     ``docs`` has doc_id and text, ``labels`` has doc_id and toxic (0 or 1;
-    others are ignored). The model is fitted in one task on a bounded sample of
-    ``sample`` labels, half of them toxic as far as there are as many. A fifth
-    of them is held back to turn evidence into scores. With texts of one class
-    only, every score tells that class; without any, no text is toxic.
+    others are ignored). The models are fitted on a bounded sample of ``sample``
+    labels, half of them toxic as far as there are as many. Spark counts the
+    letter sequences; only these counts, which texts soon stop adding to, reach
+    the driver. A fifth of the texts is held back to turn evidence into scores.
+    With texts of one class only, every score tells that class; without any, no
+    text is toxic.
     """
     known = labels.select(F.col("toxic").cast("int").alias("label"), "doc_id").filter("label in (0, 1)")
     rows = (docs.select("doc_id", "text").filter("text is not null")
-            .join(F.broadcast(labelled_sample(known, "doc_id", sample)), "doc_id").select("label", "text", "of_label"))
-    found = rows.repartition(1).mapInArrow(_fit, "model binary").collect()
-    return pickle.loads(zlib.decompress(found[0]["model"])) if found else ToxicityModel(*_tables({0: [], 1: []}), (0.0, -4.0))
+            .join(F.broadcast(labelled_sample(known, "doc_id", sample)), "doc_id")
+            .select("label", "text", "of_label", (F.pmod(F.xxhash64("text"), F.lit(5)) == 0).alias("held"))).checkpoint()
+    totals = {r["label"]: r["of_label"] for r in rows.groupBy("label").agg(F.max("of_label").alias("of_label")).collect()}
+    if len(totals) < 2:
+        return ToxicityModel(weights=(0.0, 0.0, 4.0 if 1 in totals else -4.0))
+    counted = (rows.filter("not held").select("label", "text").mapInArrow(_count, "label int, code long, times long")
+               .filter("code > 0").groupBy("code").agg(F.sum(F.expr("if(label = 0, times, 0)")).alias("ordinary"),
+                                                       F.sum(F.expr("if(label = 1, times, 0)")).alias("toxic")).toArrow())
+    order = np.argsort(counted["code"].to_numpy())
+    counts = np.stack([counted[c].to_numpy()[order] for c in ("ordinary", "toxic")])
+    model = ToxicityModel.of_counts(counted["code"].to_numpy()[order], counts) if len(order) else ToxicityModel()
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first = 0
+            for part in _chunks(batch.column("text").to_pylist()):
+                peak, length, _ = model.evidence(part).T
+                yield pa.RecordBatch.from_arrays([batch.column("label").slice(first, len(part)), pa.array(peak), pa.array(length)],
+                                                 ["label", "peak", "length"])
+                first += len(part)
+
+    held = rows.filter("held").select("label", "text").mapInArrow(weigh, "label int, peak double, length double").toArrow()
+    held = held.sort_by([(c, "ascending") for c in held.column_names])
+    y = held["label"].to_numpy()
+    evidence = np.stack([held["peak"].to_numpy(), held["length"].to_numpy(), np.ones(len(y))], axis=1)
+    each = np.array([totals[c] / max((y == c).sum(), 1) for c in (0, 1)])
+    model.weights = _calibrate(evidence, y, (each / each.min())[y])
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -194,8 +196,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [sent.value.score(part) for part in _chunks(batch.column("text").to_pylist())]
-            score = np.concatenate(scores) if scores else np.zeros(0)
+            score = sent.value.score(batch.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(score), pa.array((score >= 0.5).astype(np.int32))],
                                              ["doc_id", "score", "predicted"])
 
@@ -208,8 +209,6 @@ def without_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                scores = [sent.value.score(part) for part in _chunks(batch.column("text").to_pylist())]
-                yield batch.filter(pa.array(np.concatenate(scores) < 0.5))
+            yield batch.filter(pa.array(sent.value.score(batch.column("text").to_pylist()) < 0.5))
 
     return docs.mapInArrow(run, docs.schema)

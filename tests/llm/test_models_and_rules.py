@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import math
+import re
 import sys
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parent))
 
 from corpora import prose
 
-from betapanel.llm import chat_format, language, toxicity, url_rules, vector_links
+from betapanel.llm import chat_format, language, sampling, toxicity, url_rules, vector_links
 
 
 def test_vector_links_equal_brute_force(spark):
@@ -88,3 +92,61 @@ def test_longest_url_rule_wins(spark):
     got = {r["page_id"]: r["rule"] for r in url_rules.judge_urls(pages, rules).collect()}
     assert got == dict(enumerate(cases.values()))
     assert {r["verdict"] for r in url_rules.judge_urls(pages, rules.limit(0)).collect()} == {"allow"}
+
+
+def test_toxicity_evidence_equals_plain_kneser_ney():
+    """Probabilities by their textbook recursion over dictionaries, for made-up texts of both classes."""
+    order, discount, window = toxicity.ORDER, toxicity.DISCOUNT, toxicity.WINDOW
+    classes = [["the cat sat on the mat", "a dog, the cat"], ["you rotten cat", "rotten ROTTEN mat"]]
+
+    def letters(text):
+        return " " * order + re.sub("[^a-z]+", " ", text.lower() + " ")
+
+    grams = [Counter(t[i - order + 1:i + 1] for t in map(letters, own) for i in range(order, len(t))) for own in classes]
+    types = {order: set(grams[0]) | set(grams[1])}
+    follows = {}
+    for n in range(order - 1, 0, -1):
+        follows[n] = Counter(g[1:] for g in types[n + 1])
+        types[n] = set(follows[n])
+
+    def shared(gram):
+        n, counts = len(gram), follows[len(gram)]
+        if n == 1:
+            return counts[gram] / counts.total()
+        same = {g: c for g, c in counts.items() if g[:-1] == gram[:-1]}
+        return (max(counts[gram] - discount, 0) + discount * len(same) * shared(gram[1:])) / sum(same.values())
+
+    def likely(label, gram):
+        same = {g: c for g, c in grams[label].items() if g[:-1] == gram[:-1]}
+        known = shared(gram[1:]) if gram in types[order] else 1.0  # the same for both classes, so it cancels out
+        if not same:
+            return known
+        return (max(same.get(gram, 0) - discount, 0) + discount * len(same) * known) / sum(same.values())
+
+    codes, counts = zip(*(np.unique(toxicity.sequences(own)[0], return_counts=True) for own in classes))
+    every = np.unique(np.concatenate(codes))
+    every = every[every > 0]
+    table = np.zeros((2, len(every)), np.int64)
+    for label in (0, 1):
+        inside = codes[label] > 0
+        table[label, np.searchsorted(every, codes[label][inside])] = counts[label][inside]
+    model = toxicity.ToxicityModel.of_counts(every, table)
+    texts = ["a rotten day", "the mat", "zzz", "", "the cat sat on a rotten dog mat"]
+    for text, (peak, _, _) in zip(texts, model.evidence(texts)):
+        t = letters(text)
+        value = [0.0] * order + [math.log(likely(1, t[i - order + 1:i + 1]) / likely(0, t[i - order + 1:i + 1])) for i in range(order, len(t))]
+        assert peak == pytest.approx(max(sum(value[i:i + window]) / window for i in range(len(value))), abs=1e-5)
+
+
+def test_what_counts_as_a_letter(spark):
+    docs = spark.createDataFrame([(i, t, "xx") for i, t in enumerate(["²", "½ ①", "Ⅷ", "a²"])], "doc_id long, text string, lang string")
+    model = language.learn_languages(docs)
+    assert [r["lang_pred"] for r in language.identify_languages(docs, model).orderBy("doc_id").collect()] == ["und"] * 3 + ["xx"]
+
+
+def test_samples_take_a_repeated_text_once_and_every_label(spark):
+    rows = [("a", "copy")] * 500 + [("a", f"text {i}") for i in range(50)] + [(f"label {i}", "one") for i in range(1500)]
+    got = sampling.labelled_sample(spark.createDataFrame(rows, "label string, text string"), "text", 3002).collect()
+    assert len({r["label"] for r in got}) == 1501
+    assert len(got) == len({(r["label"], r["text"]) for r in got})
+    assert {r["of_label"] for r in got if r["label"] == "a"} == {550}
