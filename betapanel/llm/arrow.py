@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def text_slices(texts: pa.Array, most_bytes: int = 1 << 20) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -30,6 +31,16 @@ def text_slices(texts: pa.Array, most_bytes: int = 1 << 20) -> Iterator[tuple[in
         first = end
 
 
+def text_lists(texts: pa.Array, most_bytes: int = 1 << 17) -> Iterator[tuple[int, list[str | None]]]:
+    """The same cut as lists of texts, each with its first row; only one list exists at a time."""
+    sizes = np.append(0, np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)))
+    first = 0
+    while first < len(texts):
+        end = max(first + 1, int(np.searchsorted(sizes, sizes[first] + most_bytes, side="right")) - 1)
+        yield first, texts.slice(first, end - first).to_pylist()
+        first = end
+
+
 def fixed_width(column: pa.Array, dtype) -> np.ndarray:
     """Equally long binary values as the rows of a matrix."""
     return np.frombuffer(b"".join(column.to_pylist()), dtype).reshape(len(column), -1)

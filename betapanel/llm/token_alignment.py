@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from betapanel.llm.arrow import text_lists
 from betapanel.llm.sampling import sent_if_small
 from betapanel.llm.token_files import BYTE_LETTERS
 
@@ -230,7 +231,7 @@ def align_texts(texts: list[str | None], aligned: Aligner) -> tuple[np.ndarray,
     return counts, groups, pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pairs)
 
 
-def align_tokens(docs: DataFrame, a_json: str, b_model: bytes, most_chars: int = 1 << 21) -> DataFrame:
+def align_tokens(docs: DataFrame, a_json: str, b_model: bytes, most_bytes: int = 1 << 21) -> DataFrame:
     """Align the tokens that two tokenizers give for each whole text.
 
     ``docs`` has doc_id and text; further columns are ignored. ``a_json`` is the
@@ -246,15 +247,10 @@ def align_tokens(docs: DataFrame, a_json: str, b_model: bytes, most_chars: int =
         both = aligner(a_json, b_model)
         names = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups", "pairs"]
         for batch in batches:
-            texts = batch.column("text").to_pylist()
-            sizes, first = np.cumsum([len(t or "") for t in texts]), 0
-            while first < len(texts):
-                end = max(first + 1, int(np.searchsorted(sizes, (sizes[first - 1] if first else 0) + most_chars, side="right")))
-                counts, groups, pairs = align_texts(texts[first:end], both)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(first, end - first), *map(pa.array, counts),
-                     pa.array(groups, pa.binary()).cast(pa.string()), pairs], names)
-                first = end
+            for first, texts in text_lists(batch.column("text"), most_bytes):
+                counts, groups, pairs = align_texts(texts, both)
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(first, len(texts)), *map(pa.array, counts),
+                                                  pa.array(groups, pa.binary()).cast(pa.string()), pairs], names)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, ALIGNED)
 

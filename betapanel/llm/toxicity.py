@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from betapanel.llm.arrow import text_lists
 from betapanel.llm.sampling import labelled_sample
 
 ORDER = 5
@@ -109,22 +110,10 @@ class ToxicityModel:
         windows = (sums[np.minimum(np.arange(len(value)) + WINDOW, np.repeat(starts[1:], np.diff(starts)))] - sums[:-1]) / WINDOW
         return np.stack([np.maximum.reduceat(windows, starts[:-1]), np.log(np.diff(starts) - ORDER + 1), np.ones(len(texts))], axis=1)
 
-    def score(self, texts: list[str | None]) -> np.ndarray:
-        if not texts:
-            return np.zeros(0)
-        return np.concatenate([1 / (1 + np.exp(-np.clip(self.evidence(part) @ self.weights, -30, 30))) for part in _chunks(texts)])
-
-
-def _chunks(texts: list, most: int = 1 << 19) -> Iterator[list]:
-    part, size = [], 0
-    for t in texts:
-        part.append(t)
-        size += len(t or "")
-        if size > most:
-            yield part
-            part, size = [], 0
-    if part:
-        yield part
+    def score(self, texts: pa.Array) -> np.ndarray:
+        """Scores of a column of texts, taken in small parts."""
+        sums = [self.evidence(part) @ self.weights for _, part in text_lists(texts)]
+        return 1 / (1 + np.exp(-np.clip(np.concatenate([np.zeros(0), *sums]), -30, 30)))
 
 
 def _calibrate(evidence: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, ...]:
@@ -141,7 +130,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         labels = batch.column("label").to_numpy()
         for label in (0, 1):
-            for part in _chunks(batch.column("text").filter(pa.array(labels == label)).to_pylist()):
+            for _, part in text_lists(batch.column("text").filter(pa.array(labels == label)), 1 << 19):
                 codes, times = np.unique(sequences(part)[0], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(codes), label, np.int32)), pa.array(codes), pa.array(times)],
                                                  ["label", "code", "times"])
@@ -174,12 +163,10 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 10_000) ->
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            first = 0
-            for part in _chunks(batch.column("text").to_pylist()):
+            for first, part in text_lists(batch.column("text")):
                 peak, length, _ = model.evidence(part).T
                 yield pa.RecordBatch.from_arrays([batch.column("label").slice(first, len(part)), pa.array(peak), pa.array(length)],
                                                  ["label", "peak", "length"])
-                first += len(part)
 
     held = rows.filter("held").select("label", "text").mapInArrow(weigh, "label int, peak double, length double").toArrow()
     held = held.sort_by([(c, "ascending") for c in held.column_names])
@@ -196,7 +183,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            score = sent.value.score(batch.column("text").to_pylist())
+            score = sent.value.score(batch.column("text"))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(score), pa.array((score >= 0.5).astype(np.int32))],
                                              ["doc_id", "score", "predicted"])
 
@@ -209,6 +196,6 @@ def without_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(sent.value.score(batch.column("text").to_pylist()) < 0.5))
+            yield batch.filter(pa.array(sent.value.score(batch.column("text")) < 0.5))
 
     return docs.mapInArrow(run, docs.schema)
