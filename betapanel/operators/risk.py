@@ -13,6 +13,7 @@ from betapanel.functions import (
     investment_type,
     sector_label,
 )
+from betapanel.operators.returns import daily_returns
 
 DEFAULT_PRECEDING = 90
 
@@ -51,18 +52,29 @@ def rolling_moments(aligned: DataFrame, preceding: int = DEFAULT_PRECEDING) -> D
     """Sliding count and sums over the current and ``preceding`` aligned rows.
 
     ``n`` counts rows with NULL returns; each sum skips its own NULL terms.
-    All five share one window frame, so Spark evaluates them in one pass.
+
+    A series is cut into blocks as long as a frame, so every frame is the start
+    of one block and the end of the block before. Each row therefore adds to two
+    running sums, not to every frame that holds it, and no rounding error is
+    carried beyond a block.
     """
-    w = Window.partitionBy("symbol").orderBy("date").rowsBetween(-preceding, 0)
-    m, s = F.col("market_return"), F.col("sector_return")
-    return aligned.select(
-        "symbol", "date",
-        F.count(F.lit(1)).over(w).alias("n"),
-        F.sum(m).over(w).alias("sum_m"),
-        F.sum(s).over(w).alias("sum_s"),
-        F.sum(m * s).over(w).alias("sum_ms"),
-        F.sum(m * m).over(w).alias("sum_mm"),
-    )
+    size = preceding + 1
+    nth, m, s = F.col("nth"), F.col("market_return"), F.col("sector_return")
+    terms = {"sum_m": m, "sum_s": s, "sum_ms": m * s, "sum_mm": m * m}
+    block = Window.partitionBy("symbol", "block")
+    start = block.orderBy("nth").rowsBetween(Window.unboundedPreceding, 0)
+    end = block.orderBy(F.desc("nth")).rowsBetween(Window.unboundedPreceding, 0)
+    series = Window.partitionBy("symbol").orderBy("block", "nth")
+
+    def frame_sum(name: str) -> F.Column:
+        own = F.sum(terms[name]).over(start)
+        before = F.when(nth % size < preceding, F.lag(f"{name}_to_end", preceding).over(series))
+        return F.coalesce(own + before, own, before).alias(name)
+
+    return (aligned.withColumn("nth", F.row_number().over(Window.partitionBy("symbol").orderBy("date")) - 1)
+            .withColumn("block", F.floor(nth / size))
+            .withColumns({f"{name}_to_end": F.sum(term).over(end) for name, term in terms.items()})
+            .select("symbol", "date", F.least(nth + 1, F.lit(size)).cast("bigint").alias("n"), *map(frame_sum, terms)))
 
 
 def _with_beta(moments: DataFrame) -> DataFrame:
@@ -122,6 +134,55 @@ def sector_volatility(returns: DataFrame, seed: DataFrame, preceding: int = DEFA
     return mart.select(*cols)
 
 
+def changed_ranges(mart: DataFrame, added: DataFrame, removed: DataFrame, preceding: int = DEFAULT_PRECEDING,
+                   benchmark: str = BENCHMARK) -> DataFrame:
+    """Which rows of each instrument's volatility series a change of bars affects.
+
+    ``added`` and ``removed`` hold the symbol and date of bars that are new, and
+    of the oldest ones that fell out of the lookback, as against those that
+    ``mart`` was built from. A bar of the benchmark changes every instrument.
+    Returns symbol, ``head_to`` (rows up to it have lost a part of their frame;
+    NULL for none), ``tail_from`` (rows from it on have a new bar in their
+    frame; NULL for none) and ``history_from`` (bars from it on fill the frames
+    of those rows; NULL if that takes all).
+    """
+    bars = added.withColumn("added", F.col("date")).unionByName(removed.withColumn("removed", F.col("date")), allowMissingColumns=True)
+    edges = [F.min("added").alias("tail_from"), F.max("removed").alias("removed_to")]
+    market = bars.filter(F.col("symbol") == benchmark).agg(*edges).first()
+    edges = (mart.select("symbol").distinct().join(bars.groupBy("symbol").agg(*edges), "symbol", "full_outer")
+             .filter(F.col("symbol") != benchmark)
+             .select("symbol", F.least("tail_from", F.lit(market["tail_from"]).cast("date")).alias("tail_from"),
+                     F.greatest("removed_to", F.lit(market["removed_to"]).cast("date")).alias("removed_to")))
+    dated = mart.select("symbol", "date").join(edges, "symbol")
+    series = Window.partitionBy("symbol")
+    # One row more at each side: the series' new first bar has no return, and a return needs the bar before it.
+    head = (dated.filter("date > removed_to").withColumn("nth", F.dense_rank().over(series.orderBy("date")))
+            .filter(F.col("nth") <= preceding + 2).groupBy("symbol").agg(F.max("date").alias("head_to")))
+    history = (dated.filter("date < tail_from").withColumn("nth", F.dense_rank().over(series.orderBy(F.desc("date"))))
+               .filter(F.col("nth") == preceding + 2).groupBy("symbol").agg(F.min("date").alias("history_from")))
+    return (edges.join(head, "symbol", "left").join(history, "symbol", "left")
+            .select("symbol", F.coalesce("head_to", "removed_to").alias("head_to"), "tail_from", "history_from"))
+
+
+def updated_volatility(mart: DataFrame, bars: DataFrame, ranges: DataFrame, seed: DataFrame,
+                       benchmark: str = BENCHMARK, broadcast_benchmark: bool = True) -> DataFrame:
+    """The volatility mart after a change of bars; only rows in ``ranges`` (see :func:`changed_ranges`) are computed.
+
+    ``bars`` are all clean bars after the change. Of each instrument, the bars
+    that the changed rows' frames need are read; all other rows of ``mart`` stay.
+    ``seed`` must be the one that the mart was built with.
+    """
+    head, tail = F.col("date") <= F.col("head_to"), F.col("date") >= F.col("tail_from")
+    changed = F.coalesce(head, F.lit(False)) | F.coalesce(tail, F.lit(False))
+    history = F.col("tail_from").isNotNull() & F.coalesce(F.col("date") >= F.col("history_from"), F.lit(True))
+    needed = F.coalesce(head, F.lit(False)) | history
+    own = bars.filter(F.col("symbol") != benchmark).join(ranges, "symbol").filter(needed).select(bars.columns)
+    daily = daily_returns(own.unionByName(bars.filter(F.col("symbol") == benchmark)))
+    new = sector_volatility(daily, seed, benchmark=benchmark, broadcast_benchmark=broadcast_benchmark)
+    return (mart.join(ranges, "symbol").filter(~changed).select(mart.columns)
+            .unionByName(new.join(ranges, "symbol").filter(changed).select(mart.columns)))
+
+
 def sector_enrich(symbols: DataFrame, seed: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
     """Sector name, weight and display label for each distinct ticker."""
     return (symbols.select("symbol").distinct()

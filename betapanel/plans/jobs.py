@@ -232,25 +232,40 @@ def refresh_increment(store: TableStore, landed: DataFrame, requests: DataFrame,
     """Apply newly landed quotes to the published bars and volatility mart; return the mart's new rows.
 
     Only the new landings are parsed. Bars that are published already stay, as
-    the earliest landing wins. The mart is rebuilt from the published bars,
-    which the lookback bounds: a late bar of the benchmark changes every
-    instrument's betas. Both tables are replaced once both are
-    written. A ticker requested only now needs a whole ingest.
+    the earliest landing wins. Of the mart, only rows whose frames hold a new
+    bar, or have lost one to the lookback, are computed; after a change of the
+    seed, all are. Both tables change in one step once both are written, so a
+    run that fails leaves both as they were. A ticker requested only now needs a
+    whole ingest.
     """
     bars, mart = store.read(RAW), store.read(VOLATILITY)
-    new = stash(ingest.ingest_batch(landed, requests, lookback).join(bars.select("symbol", "date"), ["symbol", "date"], "left_anti"))
+    key = ["symbol", "date"]
+    new = stash(ingest.ingest_batch(landed, requests, lookback).join(bars.select(key), key, "left_anti"))
     if new.isEmpty():
         return mart.limit(0)
     merged = store.write(RAW, ingest.lookback_bars(bars.unionByName(new), lookback), ORDER[RAW])
-    bars = store.spark.read.parquet(merged)
-    daily = stash(returns.daily_returns(returns.clean_bars(bars)))
-    small = benchmark_rows(daily) <= risk.BENCHMARK_BROADCAST_MAX_ROWS
-    updated = store.write(VOLATILITY, risk.sector_volatility(daily, seed, broadcast_benchmark=small), ORDER[VOLATILITY])
-    after = store.spark.read.parquet(updated)
-    rows = bars.count(), after.count()
-    store.point(RAW, merged, rows[0])
-    store.point(VOLATILITY, updated, rows[1])
-    return after.join(mart.select("symbol", "date").distinct(), ["symbol", "date"], "left_anti").select(after.columns)
+    after = store.spark.read.parquet(merged)
+    clean = returns.clean_bars(after)
+    small = benchmark_rows(after) <= risk.BENCHMARK_BROADCAST_MAX_ROWS
+    if _same_rows(store, SEED, seed):
+        added, removed = new.join(after, key, "left_semi").select(key), bars.join(after, key, "left_anti").select(key)
+        ranges = stash(risk.changed_ranges(mart, added, removed))
+        volatility = risk.updated_volatility(mart, clean, ranges, store.read(SEED), broadcast_benchmark=small)
+    else:
+        volatility = risk.sector_volatility(stash(returns.daily_returns(clean)), seed, broadcast_benchmark=small)
+    updated = store.write(VOLATILITY, volatility, ORDER[VOLATILITY])
+    result = store.spark.read.parquet(updated)
+    store.point_together({RAW: (merged, after.count()), VOLATILITY: (updated, result.count())})
+    return result.join(mart.select(key).distinct(), key, "left_anti").select(result.columns)
+
+
+def _same_rows(store: TableStore, name: str, rows: DataFrame) -> bool:
+    """Whether a small published table holds exactly these rows."""
+    if not store.exists(name):
+        return False
+    published = store.read(name)
+    rows = rows.select(published.columns)
+    return published.exceptAll(rows).isEmpty() and rows.exceptAll(published).isEmpty()
 
 
 # --- forecasting -------------------------------------------------------------

@@ -12,6 +12,8 @@ Layout under ``root``::
     <name>/data/<version>/part-*.parquet
     <name>/commits/<day>/<version>/part-*.json   version, part, path, rows
 
+    _together/<day>/<version>+<name>+<name>/part-*.json   the same for several tables at once
+
 Reading a table looks up the newest day's newest marker and reads that one only,
 so it costs the same after any number of versions. Two tables may point at one
 data folder, so that a checked stage becomes the next table without a copy.
@@ -33,7 +35,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_COMMIT_SCHEMA = "version string, part string, path string, rows bigint"
+_COMMIT_SCHEMA = "version string, part string, path string, rows bigint, table string"
+_TOGETHER = "_together"
 
 
 def _new_version() -> str:
@@ -90,30 +93,46 @@ class TableStore:
 
     def point(self, name: str, path: str, rows: int) -> None:
         """Make a stored data folder the content of table ``name``."""
-        self._commit(name, _new_version(), [(None, path, int(rows))])
+        self._commit({name: [(None, path, int(rows))]}, _new_version())
+
+    def point_together(self, tables: dict[str, tuple[str, int]]) -> None:
+        """Make stored data folders (path, rows) the content of several tables in one step: all of them change, or none."""
+        self._commit({name: [(None, path, int(rows))] for name, (path, rows) in tables.items()}, _new_version())
 
-    def _commit(self, name: str, version: str, entries: list[tuple[str | None, str, int]]) -> None:
+    def _commit(self, tables: dict[str, list[tuple[str | None, str, int]]], version: str) -> None:
+        """Write one marker with the (part, path, rows) entries of each table."""
         marker = self.spark.range(0, 1, 1, 1).select(F.explode(F.array(*[
             F.struct(F.lit(version).alias("version"), F.lit(part).cast("string").alias("part"),
-                     F.lit(path).alias("path"), F.lit(rows).cast("bigint").alias("rows"))
-            for part, path, rows in entries])).alias("e")).select("e.*")
-        marker.write.mode("errorifexists").json(f"{self._table_dir(name)}/commits/{version[:8]}/{version}")
-        self._committed[name] = ([path for _, path, _ in entries], sum(r for _, _, r in entries))
+                     F.lit(path).alias("path"), F.lit(rows).cast("bigint").alias("rows"), F.lit(name).alias("table"))
+            for name, entries in tables.items() for part, path, rows in entries])).alias("e")).select("e.*")
+        one = next(iter(tables))
+        folder = (f"{self._table_dir(one)}/commits/{version[:8]}/{version}" if len(tables) == 1
+                  else f"{self.root}/{_TOGETHER}/{version[:8]}/{'+'.join([version, *tables])}")
+        marker.write.mode("errorifexists").json(folder)
+        for name, entries in tables.items():
+            self._committed[name] = ([path for _, path, _ in entries], sum(r for _, _, r in entries))
 
     def _newest_marker(self, name: str) -> str | None:
-        """Folder of the newest commit marker; only its day's markers are listed."""
-        commits = f"{self._table_dir(name)}/commits"
-        for day in sorted(_listed(self.spark, commits), reverse=True):
-            for version in sorted(_listed(self.spark, f"{commits}/{day}"), reverse=True):
-                marker = f"{commits}/{day}/{version}"
-                if any(file.startswith("part-") for file in _listed(self.spark, marker)):
-                    return marker
-        return None
+        """Folder of the table's newest commit marker; only its day's markers are listed."""
+        def newest(commits: str, wanted) -> tuple[str, str] | None:
+            for day in sorted(_listed(self.spark, commits), reverse=True):
+                for version in sorted(filter(wanted, _listed(self.spark, f"{commits}/{day}")), reverse=True):
+                    marker = f"{commits}/{day}/{version}"
+                    if any(file.startswith("part-") for file in _listed(self.spark, marker)):
+                        return version, marker
+            return None
+
+        found = [newest(f"{self._table_dir(name)}/commits", lambda version: True),
+                 newest(f"{self.root}/{_TOGETHER}", lambda version: name in version.split("+")[1:])]
+        return max(filter(None, found), default=(None, None))[1]
 
     def _entries(self, name: str) -> list:
         """(part, path, rows) rows of the newest committed version."""
         marker = self._newest_marker(name)
-        return self.spark.read.schema(_COMMIT_SCHEMA).json(marker).select("part", "path", "rows").collect() if marker else []
+        if not marker:
+            return []
+        rows = self.spark.read.schema(_COMMIT_SCHEMA).json(marker).filter(F.coalesce("table", F.lit(name)) == name)
+        return rows.select("part", "path", "rows").collect()
 
     def unused_folders(self, older_than: _dt.timedelta = _dt.timedelta(days=7)) -> list[str]:
         """Data folders that no table's newest version points at, written longer ago than ``older_than``.
@@ -121,7 +140,7 @@ class TableStore:
         Nothing is deleted here: the owner of the storage removes them, once no
         running job reads them any more.
         """
-        tables = _listed(self.spark, self.root)
+        tables = [name for name in _listed(self.spark, self.root) if name != _TOGETHER]
         used = [e["path"] for name in tables for e in self._entries(name)]
         limit = f"{_dt.datetime.now(_dt.timezone.utc) - older_than:%Y%m%dT%H%M%S%f}"
         stored = [f"{self._table_dir(name)}/data/{version}" for name in tables
@@ -144,7 +163,7 @@ class TableStore:
         touched = {str(p) for p in parts}
         entries = [(r["part"], r["path"], r["rows"]) for r in self._entries(name) if r["part"] not in touched]
         entries += [(p, f"{path}/{part_col}={p}", counts[p]) for p in sorted(touched) if p in counts]
-        self._commit(name, version, entries)
+        self._commit({name: entries}, version)
         return self.read(name)
 
     def current_paths(self, name: str) -> list[str]:
