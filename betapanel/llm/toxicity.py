@@ -156,10 +156,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 10_000) ->
         return ToxicityModel(weights=(0.0, 0.0, 4.0 if 1 in totals else -4.0))
     counted = (rows.filter("not held").select("label", "text").mapInArrow(_count, "label int, code long, times long")
                .filter("code > 0").groupBy("code").agg(F.sum(F.expr("if(label = 0, times, 0)")).alias("ordinary"),
-                                                       F.sum(F.expr("if(label = 1, times, 0)")).alias("toxic")).toArrow())
-    order = np.argsort(counted["code"].to_numpy())
-    counts = np.stack([counted[c].to_numpy()[order] for c in ("ordinary", "toxic")])
-    model = ToxicityModel.of_counts(counted["code"].to_numpy()[order], counts) if len(order) else ToxicityModel()
+                                                       F.sum(F.expr("if(label = 1, times, 0)")).alias("toxic")).collect())
+    codes, *counts = np.array(sorted(map(tuple, counted)), np.int64).reshape(-1, 3).T
+    model = ToxicityModel.of_counts(codes, np.stack(counts)) if len(codes) else ToxicityModel()
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -168,10 +167,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 10_000) ->
                 yield pa.RecordBatch.from_arrays([batch.column("label").slice(first, len(part)), pa.array(peak), pa.array(length)],
                                                  ["label", "peak", "length"])
 
-    held = rows.filter("held").select("label", "text").mapInArrow(weigh, "label int, peak double, length double").toArrow()
-    held = held.sort_by([(c, "ascending") for c in held.column_names])
-    y = held["label"].to_numpy()
-    evidence = np.stack([held["peak"].to_numpy(), held["length"].to_numpy(), np.ones(len(y))], axis=1)
+    held = rows.filter("held").select("label", "text").mapInArrow(weigh, "label int, peak double, length double").collect()
+    y, peak, length = np.array(sorted(map(tuple, held)), np.float64).reshape(-1, 3).T
+    y, evidence = y.astype(int), np.stack([peak, length, np.ones(len(y))], axis=1)
     each = np.array([totals[c] / max((y == c).sum(), 1) for c in (0, 1)])
     model.weights = _calibrate(evidence, y, (each / each.min())[y])
     return model
