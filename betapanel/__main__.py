@@ -2,6 +2,7 @@
 
     python -m betapanel ingest       --data DIR --warehouse DIR [--lookback 2200]
     python -m betapanel refresh      --data DIR --warehouse DIR [--as-of YYYY-MM-DD] [--log-violations]
+    python -m betapanel daily        --data DIR --warehouse DIR --as-of YYYY-MM-DD [--log-violations]
     python -m betapanel upstream     --data DIR --warehouse DIR
     python -m betapanel forecast     --warehouse DIR --as-of YYYY-MM-DD
     python -m betapanel downstream   --warehouse DIR
@@ -10,8 +11,9 @@
 
 ``--data`` holds the input tables, as Parquet or with ``--format csv`` as CSV
 files with header lines. Jobs publish tables under ``--warehouse``. ``refresh``
-does everything at once; ``upstream``, ``forecast`` and ``downstream`` work on
-the tables that earlier jobs published, without a new ingest. All four exit
+rebuilds all marts at once, and ``daily`` also records the seed's history and
+names every table in Spark's catalog; ``upstream``, ``forecast`` and ``downstream`` work on
+the tables that earlier jobs published, without a new ingest. All five exit
 non-zero when a data-quality check fails, after writing every table and the check results. The session must name
 a shared ``spark.checkpoint.dir``.
 """
@@ -26,6 +28,7 @@ from pyspark.sql import SparkSession
 
 from betapanel.operators.quality import CheckFailed
 from betapanel.plans import jobs
+from betapanel.plans.daily import daily_run
 from betapanel.plans.inputs import Inputs
 from betapanel.sources.tables import TableStore, drop_stashes
 
@@ -33,7 +36,7 @@ from betapanel.sources.tables import TableStore, drop_stashes
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="betapanel", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
-    parser.add_argument("job", choices=["ingest", "refresh", "upstream", "forecast", "downstream", "quarantine", "stream"])
+    parser.add_argument("job", choices=["ingest", "refresh", "daily", "upstream", "forecast", "downstream", "quarantine", "stream"])
     parser.add_argument("--data", help="folder of input tables")
     parser.add_argument("--format", choices=["parquet", "csv"], default="parquet", help="format of the input tables")
     parser.add_argument("--warehouse", required=True, help="folder the jobs publish tables to")
@@ -47,8 +50,8 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     if args.data is None and args.job not in ("forecast", "downstream"):
         parser.error(f"{args.job} needs --data")
-    if args.job == "forecast" and not args.as_of:
-        parser.error("forecast needs --as-of")
+    if args.job in ("forecast", "daily") and not args.as_of:
+        parser.error(f"{args.job} needs --as-of")
     if args.job == "quarantine" and args.format != "parquet":
         parser.error("quarantine reads row positions, which only Parquet files have")
 
@@ -65,6 +68,8 @@ def main(argv: list[str] | None = None) -> int:
             counts = jobs.refresh_marts(store, inp.quotes(), inp.requests(), inp.seed(), args.as_of, on_violation)
             for row in counts.collect():
                 logging.info("%s: %d row(s)", row["table_name"], row["row_count"])
+        elif args.job == "daily":
+            daily_run(store, inp.quotes(), inp.requests(), inp.seed(), args.as_of, on_violation)
         elif args.job == "upstream":
             jobs.refresh_upstream(store, store.read(jobs.RAW), inp.seed(), on_violation)
         elif args.job == "forecast":

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from betapanel.functions import BENCHMARK
-from betapanel.operators import forecast, ingest, quality, regime, returns, risk, seed_history
+from betapanel.operators import alerts, forecast, ingest, quality, regime, returns, risk, seed_history
 from betapanel.sources.schemas import BAR_COLUMNS, BARS
 from betapanel.sources.tables import TableStore, stash
 
@@ -43,6 +43,7 @@ PREDICTION = "sector_volatility_prediction"
 QUARANTINE = "quote_quarantine"
 REJECTED = "rejected_quotes"
 SEED_HISTORY = "sector_metadata_history"
+ALERTS = "volatility_alerts"
 
 # Presentation order of each published table. Publishing sorts each task's
 # rows by these keys (no shuffle); ``present`` applies the full order for display.
@@ -259,6 +260,21 @@ def refresh_increment(store: TableStore, landed: DataFrame, requests: DataFrame,
     return result.join(mart.select(key).distinct(), key, "left_anti").select(result.columns)
 
 
+def volatility_alerts(store: TableStore, bars: DataFrame) -> DataFrame:
+    """Find volatility spikes in the bars and add those not raised before to the alerts table.
+
+    However often the job runs, that table has an alert once, with the time at
+    which it was raised. Returns all alerts that the bars give.
+    """
+    found = stash(alerts.volatility_alerts(stash(alerts.adjusted_returns(returns.split_adjusted_bars(bars)))))
+    raised = store.ensure(ALERTS, found.withColumn("raised_at", F.current_timestamp()).schema)
+    new = found.join(raised, ["symbol", "date"], "left_anti").withColumn("raised_at", F.current_timestamp())
+    if n := new.count():
+        store.replace(ALERTS, raised.unionByName(new))
+        log.warning("%d new volatility alert(s), listed in table %s", n, ALERTS)
+    return found
+
+
 def _same_rows(store: TableStore, name: str, rows: DataFrame) -> bool:
     """Whether a small published table holds exactly these rows."""
     if not store.exists(name):

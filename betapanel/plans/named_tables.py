@@ -17,6 +17,7 @@ TABLES = {
     jobs.STAGE: "raw",
     jobs.RAW: "raw",
     jobs.SEED: "public_seeds",
+    jobs.SEED_HISTORY: "public_seeds",
     jobs.VOLATILITY: "public_analytics",
     jobs.RISK: "public_analytics",
     jobs.REGIME: "public_analytics",
@@ -50,16 +51,25 @@ def _point(store: TableStore, schema: str, name: str) -> None:
     spark.catalog.createTable(full, path=path, source="parquet")
 
 
-def publish_names(store: TableStore) -> DataFrame:
-    """Name every published table and view, then count the rows that each name shows."""
+def point_names(store: TableStore) -> list[tuple[str, str, str]]:
+    """Let the names of all tables that the store holds, and of the views, show their newest rows.
+
+    Returns the schema, name and kind of each.
+    """
     spark = store.spark
+    tables = {name: schema for name, schema in TABLES.items() if store.exists(name)}
     for schema in dict.fromkeys([*TABLES.values(), *(schema for schema, _ in VIEWS.values())]):
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
-    for name, schema in TABLES.items():
+    for name, schema in tables.items():
         _point(store, schema, name)
     for name, (schema, query) in VIEWS.items():
         spark.sql(f"CREATE OR REPLACE VIEW {schema}.{name} AS {query}")
-    named = [(schema, name, "table") for name, schema in TABLES.items()]
-    named += [(schema, name, "view") for name, (schema, _) in VIEWS.items()]
+    return ([(schema, name, "table") for name, schema in tables.items()]
+            + [(schema, name, "view") for name, (schema, _) in VIEWS.items()])
+
+
+def publish_names(store: TableStore) -> DataFrame:
+    """Name every published table and view, then count the rows that each name shows."""
+    spark, named = store.spark, point_names(store)
     return spark.createDataFrame([(*n, spark.table(f"{n[0]}.{n[1]}").count()) for n in named],
                                  "schema_name string, relation_name string, kind string, row_count bigint")

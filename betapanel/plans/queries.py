@@ -150,6 +150,11 @@ def split_adjusted_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return returns.split_adjusted_bars(Derived(Inputs(spark, data_dir)).bars)
 
 
+def volatility_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which an instrument moved far more than usual, with the market's move."""
+    return jobs.volatility_alerts(default_store(spark), Derived(Inputs(spark, data_dir)).bars)
+
+
 def sector_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Independent factors behind the core sector funds' returns."""
     return factors.return_factors(Derived(Inputs(spark, data_dir)).daily)
