@@ -35,7 +35,11 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _settled(edges: DataFrame) -> bool:
-    """Whether no node has two links, or one link and others that lead to it."""
+    """Whether no node has two links, or one link and others that lead to it.
+
+    Counts in one job; looking for a first row would start several, each over more partitions.
+    """
     ends = edges.select(F.explode(F.array(F.struct(F.col("node").alias("id"), F.lit(1).alias("up"), F.lit(0).alias("down")),
                                           F.struct(F.col("to").alias("id"), F.lit(0).alias("up"), F.lit(1).alias("down")))).alias("e"))
-    return ends.groupBy("e.id").agg(F.sum("e.up").alias("up"), F.max("e.down").alias("down")).filter("up + down > 1 and up > 0").isEmpty()
+    nodes = ends.groupBy("e.id").agg(F.sum("e.up").alias("up"), F.max("e.down").alias("down"))
+    return nodes.filter("up + down > 1 and up > 0").count() == 0
