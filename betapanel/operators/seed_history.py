@@ -37,3 +37,19 @@ def next_versions(history: DataFrame, load: DataFrame, day: str) -> DataFrame:
         "now.symbol", "now.sector_name", "now.approx_weight_pct", day.alias("valid_from"),
         F.lit(None).cast("date").alias("valid_to"))
     return history.filter("valid_to is not null").unionByName(kept).unionByName(opened)
+
+
+def point_in_time_impact(betas: DataFrame, history: DataFrame) -> DataFrame:
+    """Risk contribution of each day's beta, with the sector and weight that held on that day.
+
+    Days before the first load take the versions that it opened. A symbol
+    without a version on a day has NULL in all three.
+    """
+    first = history.agg(F.min("valid_from")).first()[0]
+    versions = history.select("symbol", "sector_name", "approx_weight_pct", "valid_to",
+                              F.when(F.col("valid_from") > F.lit(first), F.col("valid_from")).alias("valid_from"))
+    held = ((F.col("b.symbol") == F.col("v.symbol")) & F.expr("v.valid_from is null or v.valid_from <= b.date")
+            & F.expr("v.valid_to is null or b.date < v.valid_to"))
+    return betas.alias("b").join(versions.alias("v"), held, "left").select(
+        "b.symbol", "b.date", "v.sector_name", "v.approx_weight_pct", "b.rolling_beta",
+        (F.col("rolling_beta") * F.col("approx_weight_pct") / 100).alias("weighted_impact"))

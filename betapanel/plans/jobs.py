@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from betapanel.functions import BENCHMARK
-from betapanel.operators import alerts, forecast, ingest, quality, regime, returns, risk, seed_history
+from betapanel.operators import alerts, forecast, ingest, quality, regime, restatement, returns, risk, seed_history
+from betapanel.operators import seed_review as review
 from betapanel.sources.schemas import BAR_COLUMNS, BARS
 from betapanel.sources.tables import TableStore, stash
 
@@ -44,6 +45,8 @@ QUARANTINE = "quote_quarantine"
 REJECTED = "rejected_quotes"
 SEED_HISTORY = "sector_metadata_history"
 ALERTS = "volatility_alerts"
+RESTATED = "market_data_restated"
+REVIEWED_SEED = "sector_metadata_reviewed"
 
 # Presentation order of each published table. Publishing sorts each task's
 # rows by these keys (no shuffle); ``present`` applies the full order for display.
@@ -209,6 +212,23 @@ def record_seed(store: TableStore, seed: DataFrame, day: str) -> DataFrame:
     return store.replace(SEED_HISTORY, seed_history.next_versions(history, seed_history.one_row_per_symbol(seed), day))
 
 
+def seed_review(store: TableStore, seed: DataFrame, bars: DataFrame) -> DataFrame:
+    """Review the seed and write its accepted rows as a seed of their own, which must pass the seed's declared checks.
+
+    The marts can be built from that table; the seed itself stays as it is.
+    """
+    found = stash(review.seed_review(seed, bars))
+    accepted = store.replace(REVIEWED_SEED, found.filter("status = 'accepted'").select("symbol", "sector_name", "approx_weight_pct"))
+    _check(quality.check_suite({SEED: accepted}), "raise")
+    return found
+
+
+def restate_corrections(store: TableStore, landed: DataFrame, bars: DataFrame) -> DataFrame:
+    """Write the bars with later corrections to a table of their own and report what they would change."""
+    restated = store.replace(RESTATED, restatement.restated_bars(bars, ingest.coerce_types(landed)))
+    return restatement.restatement_report(bars, restated)
+
+
 # --- upstream ----------------------------------------------------------------
 
 def benchmark_rows(bars_or_returns: DataFrame, benchmark: str = BENCHMARK) -> int:

@@ -15,7 +15,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from betapanel.operators import factors, forecast, ingest, quality, regime, returns, risk
+from betapanel.operators import factors, forecast, ingest, outcomes, quality, regime, returns, risk
 from betapanel.plans import jobs, named_tables
 from betapanel.plans.derived import Derived
 from betapanel.plans.inputs import Inputs
@@ -122,6 +122,18 @@ def seed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.seed_load(default_store(spark), Inputs(spark, data_dir).seed())
 
 
+def seed_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which seed rows can be used, and which instruments a person must still correct or add."""
+    inp = Inputs(spark, data_dir)
+    return jobs.seed_review(default_store(spark), inp.seed(), Derived(inp).bars)
+
+
+def restate_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the provider's later corrections would change in the ingested bars."""
+    inp = Inputs(spark, data_dir)
+    return jobs.restate_corrections(default_store(spark), inp.quotes(), Derived(inp, reuse=("bars",)).bars)
+
+
 # --- returns and risk ----------------------------------------------------------
 
 
@@ -210,6 +222,12 @@ def risk_reward(spark: SparkSession, data_dir: str) -> DataFrame:
     return Derived(Inputs(spark, data_dir), reuse=("clean",)).risk_reward
 
 
+def investment_type_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What instruments of each investment type returned over the next 90 bars."""
+    d = Derived(Inputs(spark, data_dir), reuse=("bars", "clean"))
+    return outcomes.investment_type_outcomes(d.risk_reward, outcomes.next_returns(stash(returns.split_adjusted_bars(d.bars))))
+
+
 # --- regime and roll-ups -------------------------------------------------------
 
 

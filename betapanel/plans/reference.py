@@ -47,4 +47,4 @@ def reference_sql(name: str) -> str:
     if not order:
         return _body(name)
     ctes = ",\n".join(f"{dep} AS (\n{_body(dep).rstrip()}\n)" for dep in order)
-    return f"WITH {ctes}\n{_body(name)}"
+    return f"WITH {ctes}\nSELECT * FROM (\n{_body(name).rstrip()}\n)"
