@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from betapanel.sources.tables import stash
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Map every linked node to the smallest node that it can reach.
@@ -18,11 +20,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     smallest node it knows. This needs a number of rounds that grows with the
     logarithm of the longest path. Each round is an aggregation that Spark
     combines before its shuffle and a join against one row per node, so a node
-    with very many links doesn't gather them in one task. Rounds are cut by
-    checkpoints.
+    with very many links doesn't gather them in one task. Each round is
+    stored, which cuts its lineage.
     """
-    edges = (links.filter("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("to"))
-             .distinct()).checkpoint()
+    edges = stash(links.filter("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("to")).distinct())
     while not _settled(edges):
         both = edges.unionByName(edges.select(F.col("to").alias("node"), F.col("node").alias("to")))
         least = both.groupBy("node").agg(F.least(F.min("to"), F.col("node")).alias("low"))
@@ -30,7 +31,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         least = larger.groupBy("node").agg(F.min("to").alias("low"))
         smaller = larger.join(least, "node").select(F.explode(F.array(
             F.struct(F.col("to").alias("node"), F.col("low").alias("to")), F.struct("node", F.col("low").alias("to")))).alias("e"))
-        edges = smaller.select("e.*").filter("node != to").distinct().checkpoint()
+        edges = stash(smaller.select("e.*").filter("node != to").distinct())
     return edges.select("node", F.col("to").alias("component"))
 
 

@@ -23,6 +23,7 @@ from betapanel.llm.components import connected_components
 from betapanel.llm.pairs import compared, deal_blocks
 from betapanel.llm.sampling import sent_if_small
 from betapanel.llm.words import mix, shingle_sets
+from betapanel.sources.tables import stash
 
 SYMBOLS = 256
 CHUNKS, CHUNK = 7, 5
@@ -89,8 +90,7 @@ def _confirm(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """
     pairs = pairs.withColumn("place", F.pmod(F.xxhash64("b"), F.lit(16)).cast("int"))
     ids = pairs.select(F.col("a").alias("doc_id")).distinct().union(pairs.select("b").distinct()).distinct()
-    texts = (docs.join(sent_if_small(ids), "doc_id", "left_semi").select("doc_id", "text")
-             .dropDuplicates(["doc_id"])).checkpoint()
+    texts = stash(docs.join(sent_if_small(ids), "doc_id", "left_semi").select("doc_id", "text").dropDuplicates(["doc_id"]))
     hubs = (pairs.select("a", "place").distinct().join(texts, F.col("a") == F.col("doc_id"))
             .select("a", "place", F.lit(0).alias("side"), F.col("a").alias("b"), "text"))
     others = pairs.join(texts, F.col("b") == F.col("doc_id")).select("a", "place", F.lit(1).alias("side"), "b", "text")
@@ -160,22 +160,22 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     so are those whose signatures lie four standard deviations below the
     threshold. Links are confirmed on full sets.
     """
-    described = docs.select("doc_id", "text").mapInArrow(
-        _describe, "doc_id long, n_shingles long, set_print binary, signature binary").checkpoint()
-    classes = (described.filter("n_shingles > 0").groupBy("set_print")
-               .agg(F.min("doc_id").alias("rep"), F.first("signature").alias("signature"),
-                    F.first("n_shingles").alias("n_shingles"))).checkpoint()
+    described = stash(docs.select("doc_id", "text").mapInArrow(
+        _describe, "doc_id long, n_shingles long, set_print binary, signature binary"))
+    classes = stash(described.filter("n_shingles > 0").groupBy("set_print")
+                    .agg(F.min("doc_id").alias("rep"), F.first("signature").alias("signature"),
+                         F.first("n_shingles").alias("n_shingles")))
     reps = classes.filter("rep is not null")
     keys = reps.select("rep", "signature").mapInArrow(_keys, "bucket long, slot int, rep long")
     buckets = keys.groupBy("bucket").agg(F.count("*").alias("members")).filter("members > 1")
-    shared = keys.join(buckets, "bucket").checkpoint()
+    shared = stash(keys.join(buckets, "bucket"))
     met = shared.groupBy("rep").agg(F.sum("members").alias("met"))
     hubs = (shared.join(met, "rep").groupBy("bucket").agg(F.max(F.struct("met", (-F.col("rep")).alias("rep"))).alias("top"))
             .select("bucket", (-F.col("top.rep")).alias("hub")))
-    shared = shared.join(hubs, "bucket").filter("rep != hub").checkpoint()
+    shared = stash(shared.join(hubs, "bucket").filter("rep != hub"))
 
     linked = F.expr(f"100 * common >= {percent} * (n_a + n_b - common)")
-    to_hub = _confirm(docs, shared.select(F.col("hub").alias("a"), F.col("rep").alias("b")).distinct()).checkpoint()
+    to_hub = stash(_confirm(docs, shared.select(F.col("hub").alias("a"), F.col("rep").alias("b")).distinct()))
     links = to_hub.filter(linked).select("a", "b")
     parts = connected_components(links)
 
@@ -186,7 +186,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     mixed = (members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .filter("low != high").select("bucket"))
     rest = members.join(mixed, "bucket", "left_semi").join(gaps, ["hub", "rep"]).drop("hub")
-    others = deal_blocks(rest, "rep", reps.select("rep", "signature", "n_shingles")).mapInArrow(_remaining(percent), "a long, b long").checkpoint()
+    others = stash(deal_blocks(rest, "rep", reps.select("rep", "signature", "n_shingles")).mapInArrow(_remaining(percent), "a long, b long"))
     more = _confirm(docs, others).filter(linked).select("a", "b")
     parts = connected_components(parts.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
 
