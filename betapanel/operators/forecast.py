@@ -127,9 +127,13 @@ def last_observation(volatility: DataFrame) -> DataFrame:
 
 
 def history_seam(volatility: DataFrame) -> DataFrame:
-    """History rows of the combined mart; the seam row repeats its beta as the forecast start."""
-    seam = F.max("date").over(Window.partitionBy("symbol"))
-    hist = volatility.filter(F.col("rolling_beta").isNotNull())
+    """History rows of the combined mart; the seam row repeats its beta as the forecast start.
+
+    The seams are one row per instrument and are broadcast, so the history is
+    neither shuffled nor sorted. ``volatility`` is read twice, so store it first.
+    """
+    seam = F.col("split_date")
+    hist = volatility.filter(F.col("rolling_beta").isNotNull()).join(F.broadcast(last_observation(volatility)), "symbol")
     return hist.select(
         "symbol", "sector_name", "date", F.col("rolling_beta").alias("actual_beta"),
         F.when(F.col("date") == seam, F.col("rolling_beta")).alias("forecast_beta"),

@@ -26,11 +26,12 @@ TABLES = {
 }
 
 #: Schema and query of each view; views follow the raw bars as they change.
+#: Every job that writes raw bars keeps one per symbol and date, so the views need not look for repeated rows.
 VIEWS = {
     jobs.CLEAN: ("public_staging", """
         SELECT symbol, date, open, high, low, close, volume,
                concat(symbol, '|', date_format(date, 'yyyy-MM-dd')) AS pk_symbol_date
-        FROM (SELECT DISTINCT upper(symbol) AS symbol, date, open, high, low, close, CAST(volume AS DOUBLE) AS volume
+        FROM (SELECT upper(symbol) AS symbol, date, open, high, low, close, CAST(volume AS DOUBLE) AS volume
               FROM raw.market_data WHERE date IS NOT NULL)"""),
     jobs.RETURNS: ("public_intermediate", """
         SELECT symbol, date, close, try_divide(close - prev_close, prev_close) AS daily_return

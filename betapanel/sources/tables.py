@@ -88,7 +88,7 @@ class TableStore:
         path = f"{self._table_dir(name)}/data/{_new_version()}"
         if cluster_by:
             df = df.sortWithinPartitions(*cluster_by)
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
         return path
 
     def point(self, name: str, path: str, rows: int) -> None:
