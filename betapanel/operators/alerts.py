@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from betapanel.functions import BENCHMARK
-from betapanel.operators.returns import by_symbol
+from betapanel.operators.returns import by_symbol, in_series
 
 
 def adjusted_returns(adjusted: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def volatility_alerts(returns: DataFrame, times: float = 3.0, before: int = 90,
     the date, or NULL. ``returns`` is read twice, so store it first.
     """
     earlier = by_symbol().rowsBetween(-before, -1)
-    alerts = (returns.withColumns({"usual_move": F.stddev_samp("daily_return").over(earlier),
+    alerts = (in_series(returns).withColumns({"usual_move": F.stddev_samp("daily_return").over(earlier),
                                    "known": F.count("daily_return").over(earlier)})
               .filter((F.col("known") == before) & (F.abs("daily_return") > times * F.col("usual_move"))))
     market = returns.filter(F.col("symbol") == benchmark).select("date", F.col("daily_return").alias("market_return"))

@@ -15,12 +15,27 @@ from betapanel.functions import divide_or_null, surrogate_key
 
 DEFAULT_HORIZON = 90
 
+#: How many rows :func:`in_series` gives a task, so that some sorted copies of them fit into its memory.
+ROWS_PER_TASK = 200_000
+
 
 def by_symbol() -> Window:
     return Window.partitionBy("symbol").orderBy("date")
 
 
-def clean_bars(bars: DataFrame) -> DataFrame:
+def in_series(df: DataFrame, rows: int | None = None, by: tuple[str, ...] = ("symbol",)) -> DataFrame:
+    """Rows dealt out by symbol to as many tasks as their number asks for.
+
+    Windows over symbols that follow need no other shuffle. Left to itself, Spark
+    makes about as many tasks as there are cores, and the memory of each grows
+    with the table. ``rows`` is about how many rows there are; without it they are
+    counted, which costs little only for a stored table.
+    """
+    rows = df.count() if rows is None else rows
+    return df.repartition(rows // ROWS_PER_TASK + 1, *by)
+
+
+def clean_bars(bars: DataFrame, rows: int | None = None) -> DataFrame:
     """Staged form of raw bars: upper-case symbols, doubles, dated rows, a text key.
 
     Whole rows that repeat are kept once; rows that share a key but differ
@@ -30,12 +45,15 @@ def clean_bars(bars: DataFrame) -> DataFrame:
     and every per-symbol window downstream reuse that partitioning, so the
     clean bars and returns cost one shuffle. Raw bars hold one row per
     (symbol, date), so a symbol's partition is bounded by its trading days.
+    ``rows`` is about how many bars there are (see :func:`in_series`); give it
+    unless the bars are stored.
     """
-    return (bars.filter(F.col("date").isNotNull())
+    rows = bars.count() if rows is None else rows
+    typed = (bars.filter(F.col("date").isNotNull())
             .select(F.upper("symbol").alias("symbol"),
                     F.col("date").cast("date").alias("date"),
-                    *[F.col(c).cast("double").alias(c) for c in ("open", "high", "low", "close", "volume")])
-            .repartition("symbol")
+                    *[F.col(c).cast("double").alias(c) for c in ("open", "high", "low", "close", "volume")]))
+    return (in_series(typed, rows)
             .distinct()
             .withColumn("pk_symbol_date", surrogate_key("symbol", "date", "|")))
 

@@ -13,7 +13,8 @@ from betapanel.functions import (
     investment_type,
     sector_label,
 )
-from betapanel.operators.returns import daily_returns
+from betapanel.operators.returns import daily_returns, in_series
+from betapanel.sources.tables import stash
 
 DEFAULT_PRECEDING = 90
 
@@ -32,7 +33,7 @@ def benchmark_split(returns: DataFrame, benchmark: str = BENCHMARK) -> tuple[Dat
 
 
 def benchmark_align(returns: DataFrame, benchmark: str = BENCHMARK,
-                    broadcast_benchmark: bool = True) -> DataFrame:
+                    broadcast_benchmark: bool = True, series: bool = False) -> DataFrame:
     """Each instrument's daily return paired with the benchmark's on the same date.
 
     The benchmark has one bar per trading day, so its side is bounded by the
@@ -41,11 +42,17 @@ def benchmark_align(returns: DataFrame, benchmark: str = BENCHMARK,
     that follows needs no second shuffle. Jobs that counted the benchmark
     rows pass ``broadcast_benchmark=False`` above the bound, which falls back
     to a shuffle join.
+
+    ``series`` deals the rows out for windows over symbols (see
+    :func:`~betapanel.operators.returns.in_series`); ``returns`` must be stored.
     """
     market, sectors = benchmark_split(returns, benchmark)
     if broadcast_benchmark:
         market = F.broadcast(market)
-    return sectors.join(market, "date").select("symbol", "date", "sector_return", "market_return")
+        if series:
+            sectors = in_series(sectors, returns.count())
+    aligned = sectors.join(market, "date").select("symbol", "date", "sector_return", "market_return")
+    return in_series(aligned, returns.count()) if series and not broadcast_benchmark else aligned
 
 
 def rolling_moments(aligned: DataFrame, preceding: int = DEFAULT_PRECEDING) -> DataFrame:
@@ -92,14 +99,14 @@ def _with_beta(moments: DataFrame) -> DataFrame:
 def rolling_covariance(returns: DataFrame, preceding: int = DEFAULT_PRECEDING,
                        benchmark: str = BENCHMARK, broadcast_benchmark: bool = True) -> DataFrame:
     """Sample covariance with the benchmark and the benchmark's variance, per aligned row."""
-    betas = _with_beta(rolling_moments(benchmark_align(returns, benchmark, broadcast_benchmark), preceding))
+    betas = _with_beta(rolling_moments(benchmark_align(returns, benchmark, broadcast_benchmark, series=True), preceding))
     return betas.select("symbol", "date", "n", "rolling_covariance", "rolling_market_variance")
 
 
 def rolling_beta(returns: DataFrame, preceding: int = DEFAULT_PRECEDING,
                  benchmark: str = BENCHMARK, broadcast_benchmark: bool = True) -> DataFrame:
     """``C / V`` over the rolling frame; exactly 0 when ``V`` is 0 (no warm-up)."""
-    betas = _with_beta(rolling_moments(benchmark_align(returns, benchmark, broadcast_benchmark), preceding))
+    betas = _with_beta(rolling_moments(benchmark_align(returns, benchmark, broadcast_benchmark, series=True), preceding))
     return betas.select("symbol", "date", "rolling_beta")
 
 
@@ -125,7 +132,7 @@ def sector_volatility(returns: DataFrame, seed: DataFrame, preceding: int = DEFA
     row with exactly that ticker. ``keep_weight`` also returns
     ``approx_weight_pct`` for roll-ups that need the weight behind an impact.
     """
-    betas = _with_beta(rolling_moments(benchmark_align(returns, benchmark, broadcast_benchmark), preceding))
+    betas = _with_beta(rolling_moments(benchmark_align(returns, benchmark, broadcast_benchmark, series=True), preceding))
     mart = weighted_impact(betas, seed)
     cols = ["symbol", "sector_name", "date", "rolling_covariance", "rolling_market_variance",
             "rolling_beta", "weighted_impact"]
@@ -153,7 +160,7 @@ def changed_ranges(mart: DataFrame, added: DataFrame, removed: DataFrame, preced
              .filter(F.col("symbol") != benchmark)
              .select("symbol", F.least("tail_from", F.lit(market["tail_from"]).cast("date")).alias("tail_from"),
                      F.greatest("removed_to", F.lit(market["removed_to"]).cast("date")).alias("removed_to")))
-    dated = mart.select("symbol", "date").join(edges, "symbol")
+    dated = in_series(mart.select("symbol", "date")).join(edges, "symbol")
     series = Window.partitionBy("symbol")
     # One row more at each side: the series' new first bar has no return, and a return needs the bar before it.
     head = (dated.filter("date > removed_to").withColumn("nth", F.dense_rank().over(series.orderBy("date")))
@@ -177,8 +184,8 @@ def updated_volatility(mart: DataFrame, bars: DataFrame, ranges: DataFrame, seed
     history = F.col("tail_from").isNotNull() & F.coalesce(F.col("date") >= F.col("history_from"), F.lit(True))
     needed = F.coalesce(head, F.lit(False)) | history
     own = bars.filter(F.col("symbol") != benchmark).join(ranges, "symbol").filter(needed).select(bars.columns)
-    daily = daily_returns(own.unionByName(bars.filter(F.col("symbol") == benchmark)))
-    new = sector_volatility(daily, seed, benchmark=benchmark, broadcast_benchmark=broadcast_benchmark)
+    read = own.unionByName(bars.filter(F.col("symbol") == benchmark))
+    new = sector_volatility(stash(daily_returns(in_series(read, mart.count()))), seed, benchmark=benchmark, broadcast_benchmark=broadcast_benchmark)
     return (mart.join(ranges, "symbol").filter(~changed).select(mart.columns)
             .unionByName(new.join(ranges, "symbol").filter(changed).select(mart.columns)))
 
@@ -191,22 +198,28 @@ def sector_enrich(symbols: DataFrame, seed: DataFrame, benchmark: str = BENCHMAR
                     sector_label("symbol", "sector_name", benchmark).alias("label")))
 
 
-def risk_attach(horizon: DataFrame, volatility: DataFrame) -> DataFrame:
-    """Each horizon-return row with the rolling beta of the same symbol and date."""
-    return (horizon.select("symbol", "date", "total_return_pct")
-            .join(volatility.select("symbol", "date", "rolling_beta"), ["symbol", "date"], "left"))
+def risk_attach(horizon: DataFrame, volatility: DataFrame, rows: int | None = None) -> DataFrame:
+    """Each horizon-return row with the rolling beta of the same symbol and date.
+
+    ``rows`` is about how many there are; without it, the volatility mart's are
+    counted, so that should be stored then.
+    """
+    rows, key = volatility.count() if rows is None else rows, ("symbol", "date")
+    return (in_series(horizon.select(*key, "total_return_pct"), rows, key)
+            .join(in_series(volatility.select(*key, "rolling_beta"), rows, key), [*key], "left"))
 
 
 def risk_reward(horizon: DataFrame, volatility: DataFrame, seed: DataFrame,
-                beta_threshold: float = 1.0, benchmark: str = BENCHMARK) -> DataFrame:
+                beta_threshold: float = 1.0, benchmark: str = BENCHMARK, rows: int | None = None) -> DataFrame:
     """Risk/reward mart: every instrument-day labelled by horizon return and beta.
 
     Horizon rows (benchmark included) are left-joined to the volatility mart
     on symbol and date and to the seed on symbol; repeated matches repeat the
     row. The missing beta of the benchmark and of unaligned days is defaulted
-    before classifying (1.0 for the benchmark, else 0).
+    before classifying (1.0 for the benchmark, else 0). ``rows`` is as in
+    :func:`risk_attach`.
     """
-    joined = (risk_attach(horizon, volatility)
+    joined = (risk_attach(horizon, volatility, rows)
               .join(seed.select("symbol", "sector_name", "approx_weight_pct"), "symbol", "left"))
     beta = beta_default("symbol", "rolling_beta", benchmark)
     return joined.select(

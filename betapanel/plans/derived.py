@@ -36,6 +36,11 @@ class Derived:
     def seed(self) -> DataFrame:
         return self.inp.seed()
 
+    @cached_property
+    def rows(self) -> int:
+        """How many quotes have landed; no stage has many more rows."""
+        return self.inp.quotes().count()
+
     @cached_property
     def bars(self) -> DataFrame:
         """The cleaned ingest batch: what the raw bars table holds after an ingest."""
@@ -43,11 +48,16 @@ class Derived:
 
     @cached_property
     def clean(self) -> DataFrame:
-        return self._keep("clean", returns.clean_bars(self.bars))
+        return self._keep("clean", returns.clean_bars(self.bars, self.rows))
+
+    @cached_property
+    def _series(self) -> DataFrame:
+        """Clean bars dealt out by symbol, which a stored copy of them has lost."""
+        return returns.in_series(self.clean, self.rows) if "clean" in self.reuse else self.clean
 
     @cached_property
     def daily(self) -> DataFrame:
-        return self._keep("daily", returns.daily_returns(self.clean))
+        return self._keep("daily", returns.daily_returns(self._series))
 
     @cached_property
     def stored_daily(self) -> DataFrame:
@@ -71,11 +81,11 @@ class Derived:
 
     @cached_property
     def horizon(self) -> DataFrame:
-        return self._keep("horizon", returns.horizon_return(self.clean))
+        return self._keep("horizon", returns.horizon_return(self._series))
 
     @cached_property
     def risk_reward(self) -> DataFrame:
-        return self._keep("risk_reward", risk.risk_reward(self.horizon, self.volatility, self.seed))
+        return self._keep("risk_reward", risk.risk_reward(self.horizon, self.volatility, self.seed, rows=self.rows))
 
     @cached_property
     def market_regime(self) -> DataFrame:

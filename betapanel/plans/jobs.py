@@ -240,7 +240,7 @@ def refresh_upstream(store: TableStore, bars: DataFrame, seed: DataFrame,
     """Seed, clean bars, daily returns and the volatility mart, then their checks."""
     seed_t = seed_load(store, seed)
     clean = publish(store, CLEAN, returns.clean_bars(bars))
-    daily = publish(store, RETURNS, returns.daily_returns(clean))
+    daily = publish(store, RETURNS, returns.daily_returns(returns.in_series(clean)))
     small = benchmark_rows(daily) <= risk.BENCHMARK_BROADCAST_MAX_ROWS
     vol = publish(store, VOLATILITY, risk.sector_volatility(daily, seed_t, broadcast_benchmark=small))
     report = quality.check_suite({SEED: seed_t, CLEAN: clean, RETURNS: daily, VOLATILITY: vol})
@@ -264,7 +264,7 @@ def refresh_increment(store: TableStore, landed: DataFrame, requests: DataFrame,
     new = stash(ingest.ingest_batch(landed, requests, lookback).join(bars.select(key), key, "left_anti"))
     if new.isEmpty():
         return mart.limit(0)
-    merged = store.write(RAW, ingest.lookback_bars(bars.unionByName(new), lookback), ORDER[RAW])
+    merged = store.write(RAW, ingest.lookback_bars(returns.in_series(bars.unionByName(new)), lookback), ORDER[RAW])
     after = store.spark.read.parquet(merged)
     clean = returns.clean_bars(after)
     small = benchmark_rows(after) <= risk.BENCHMARK_BROADCAST_MAX_ROWS
@@ -311,7 +311,7 @@ def beta_forecast_train(store: TableStore, volatility: DataFrame, as_of: _dt.dat
                         on_error: str = "skip") -> DataFrame:
     """Store the training rows and one fitted model row per symbol."""
     training = store.replace(TRAINING, forecast.training_window(volatility, as_of, train_days))
-    return store.replace(MODEL, forecast.forecast_train(training, on_error))
+    return store.replace(MODEL, forecast.forecast_train(returns.in_series(training), on_error))
 
 
 def beta_forecast_predict(store: TableStore, periods: int = forecast.DEFAULT_PERIODS,
@@ -382,7 +382,7 @@ def refresh_marts(store: TableStore, landed: DataFrame, requests: DataFrame, see
     as_of = as_of or forecast.default_as_of(bars)
     seed_t = seed_load(store, seed)
     clean = publish(store, CLEAN, returns.clean_bars(bars))
-    daily = publish(store, RETURNS, returns.daily_returns(clean))
+    daily = publish(store, RETURNS, returns.daily_returns(returns.in_series(clean)))
     small = n_bench <= risk.BENCHMARK_BROADCAST_MAX_ROWS
     vol = publish(store, VOLATILITY, risk.sector_volatility(daily, seed_t, broadcast_benchmark=small))
 
@@ -396,7 +396,7 @@ def refresh_marts(store: TableStore, landed: DataFrame, requests: DataFrame, see
     with ThreadPoolExecutor(max_workers=3) as pool:
         combined_f = pool.submit(forecast_and_combine)
         risk_f = pool.submit(publish, store, RISK,
-                             risk.risk_reward(returns.horizon_return(clean), vol, seed_t))
+                             risk.risk_reward(returns.horizon_return(returns.in_series(clean)), vol, seed_t))
         regime_f = pool.submit(publish, store, REGIME, regime.market_regime(vol))
         (_, combined_t), risk_t, regime_t = combined_f.result(), risk_f.result(), regime_f.result()
     out = DownstreamResult(risk_t, regime_t, combined_t, [])

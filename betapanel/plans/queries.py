@@ -186,7 +186,7 @@ def benchmark_align(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_moments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return risk.rolling_moments(risk.benchmark_align(Derived(Inputs(spark, data_dir)).stored_daily))
+    return risk.rolling_moments(risk.benchmark_align(Derived(Inputs(spark, data_dir)).stored_daily, series=True))
 
 
 def rolling_covariance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,7 +215,7 @@ def sector_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_attach(spark: SparkSession, data_dir: str) -> DataFrame:
     d = Derived(Inputs(spark, data_dir), reuse=("clean",))
-    return risk.risk_attach(d.horizon, d.volatility)
+    return risk.risk_attach(d.horizon, d.volatility, d.rows)
 
 
 def risk_reward(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -314,7 +314,7 @@ def last_observation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_seam(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecast.history_seam(Derived(Inputs(spark, data_dir)).volatility)
+    return forecast.history_seam(Derived(Inputs(spark, data_dir), reuse=("volatility",)).volatility)
 
 
 def forecast_after_seam(spark: SparkSession, data_dir: str) -> DataFrame:
