@@ -4,6 +4,11 @@ Each check returns its violations as a DataFrame. The suite evaluates all
 not-null checks of a table in one aggregation pass and each uniqueness or
 accepted-values check as one grouped aggregation, then reports every
 instance (zero failures included) before deciding whether to fail.
+
+Keys of a stored table hardly repeat, so combining them before the shuffle would
+only hold those of a whole input split in memory. The uniqueness checks
+therefore deal the keys out first, by the number of rows; store the tables that
+they get, as their rows are counted.
 """
 
 from __future__ import annotations
@@ -15,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from betapanel.functions import INVESTMENT_TYPES
+from betapanel.operators.returns import in_series
 
 log = logging.getLogger(__name__)
 
@@ -79,7 +85,8 @@ def check_not_null(tables: dict[str, DataFrame], spec=NOT_NULL) -> DataFrame:
 
 
 def _repeated_values(df: DataFrame, table: str, expression: str) -> DataFrame:
-    return (df.select(_unique_expr(expression).alias("value")).filter(F.col("value").isNotNull())
+    values = df.select(_unique_expr(expression).alias("value")).filter(F.col("value").isNotNull())
+    return (in_series(values, df.count(), ("value",))
             .groupBy("value").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
             .select(F.lit(table).alias("table_name"), F.lit(expression).alias("expression"), "value", "n"))
 
@@ -103,9 +110,13 @@ def check_accepted_values(tables: dict[str, DataFrame], spec=ACCEPTED_VALUES) ->
     return reduce(DataFrame.unionByName, parts)
 
 
-def key_counts(df: DataFrame, table: str, keys=("symbol", "date")) -> DataFrame:
-    """Total rows, distinct keys and keys with more than one row, for one table."""
-    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+def key_counts(df: DataFrame, table: str, keys=("symbol", "date"), stored: bool = False) -> DataFrame:
+    """Total rows, distinct keys and keys with more than one row, for one table.
+
+    ``stored`` deals the keys out first; leave it off for landed rows, where one
+    key can have many copies.
+    """
+    per_key = (in_series(df.select(*keys), by=keys) if stored else df).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
     return per_key.agg(
         F.sum("n").alias("total_rows"), F.count(F.lit(1)).alias("distinct_keys"),
         F.count_if(F.col("n") > 1).alias("duplicated_keys"),
@@ -154,7 +165,7 @@ def check_suite(tables: dict[str, DataFrame], market_data: DataFrame | None = No
                 parts.append(rep.agg(F.count(F.lit(1)).alias("failures")).select(
                     F.lit(table).alias("table_name"), F.lit(f"unique:{e}").alias("check_name"), "failures"))
     if market_data is not None:
-        dup = key_counts(market_data, "market_data")
+        dup = key_counts(market_data, "market_data", stored=True)
         parts.append(dup.select("table_name", F.lit("no_duplicates:symbol,date").alias("check_name"),
                                 F.col("duplicated_keys").alias("failures")))
     if "mart_forecast_combined" in tables:

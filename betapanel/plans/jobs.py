@@ -117,7 +117,7 @@ def publish_raw_bars(store: TableStore, batch: DataFrame) -> DataFrame:
 def _publish_written(store: TableStore, path: str) -> DataFrame:
     """Point the stage, and after the check of its keys the raw table, at one stored batch."""
     batch = store.spark.read.parquet(path)
-    counts = quality.key_counts(batch, STAGE).first()
+    counts = quality.key_counts(batch, STAGE, stored=True).first()
     store.point(STAGE, path, counts["total_rows"])
     log.info("staged %d row(s) over %d key(s)", counts["total_rows"], counts["distinct_keys"])
     if counts["duplicated_keys"]:

@@ -342,7 +342,7 @@ def stale_prediction_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def _checked(spark: SparkSession, data_dir: str) -> Derived:
     # Stages the checks (or several later stages) read more than once are stored once.
     return Derived(Inputs(spark, data_dir),
-                   reuse=("bars", "clean", "daily", "volatility", "risk_reward", "combined"))
+                   reuse=("bars", "clean", "daily", "volatility", "risk_reward", "market_regime", "combined"))
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -350,7 +350,7 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    d = Derived(Inputs(spark, data_dir), reuse=("clean", "volatility"))
+    d = Derived(Inputs(spark, data_dir), reuse=("clean", "volatility", "market_regime", "combined"))
     return quality.check_unique(d.published_tables(tuple(quality.UNIQUE)))
 
 

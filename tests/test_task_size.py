@@ -8,7 +8,7 @@ import io
 import pytest
 from support import data_dir
 
-from betapanel.operators import returns
+from betapanel.operators import quality, returns
 from betapanel.plans import jobs, named_tables, queries
 from betapanel.plans.inputs import Inputs
 from betapanel.sources.tables import TableStore
@@ -38,6 +38,19 @@ def test_windows_over_series_get_tasks_by_the_number_of_rows(spark, written, mon
     assert dealt and [x for x in dealt if "REPARTITION_BY_NUM" not in x] == []
 
 
+def test_keys_of_stored_tables_are_dealt_out_before_they_are_counted(spark, monkeypatch):
+    monkeypatch.setattr(returns, "ROWS_PER_TASK", 10)
+    bars = spark.range(95).selectExpr("concat('S', id % 5) AS symbol", "date_add(DATE'2025-01-01', CAST(id / 5 AS INT)) AS date",
+                                      "1.0D AS close", "CAST(id AS STRING) AS pk_symbol_date")
+    unique = quality.check_unique({"stg_market_data": bars.unionByName(bars.filter("pk_symbol_date < 2"))})
+    assert sorted((r["value"], r["n"]) for r in unique.collect()) == [("0", 2), ("1", 2)]
+    for counted in (unique, quality.key_counts(bars, "market_data", stored=True)):
+        lines = plan(counted)
+        first = max(i for i, line in enumerate(lines) if "HashAggregate(keys=[" in line and "keys=[]" not in line)
+        assert "REPARTITION_BY_NUM" in next(line for line in lines[first:] if "Exchange" in line)
+        assert not any("ENSURE_REQUIREMENTS" in line and "hashpartitioning" in line for line in lines)
+
+
 def test_the_view_of_clean_bars_shuffles_nothing(spark, scratch_dir):
     inp, store = Inputs(spark, data_dir("sf0.001")), TableStore(spark, f"{scratch_dir}/wh")
     jobs.ingest_bars(store, inp.quotes(), inp.requests())
