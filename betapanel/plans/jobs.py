@@ -260,8 +260,8 @@ def refresh_increment(store: TableStore, landed: DataFrame, requests: DataFrame,
     whole ingest.
     """
     bars, mart = store.read(RAW), store.read(VOLATILITY)
-    key = ["symbol", "date"]
-    new = stash(ingest.ingest_batch(landed, requests, lookback).join(bars.select(key), key, "left_anti"))
+    key, rows = ["symbol", "date"], bars.count()
+    new = stash(_not_in(ingest.ingest_batch(landed, requests, lookback), bars, rows))
     if new.isEmpty():
         return mart.limit(0)
     merged = store.write(RAW, ingest.lookback_bars(returns.in_series(bars.unionByName(new)), lookback), ORDER[RAW])
@@ -269,7 +269,9 @@ def refresh_increment(store: TableStore, landed: DataFrame, requests: DataFrame,
     clean = returns.clean_bars(after)
     small = benchmark_rows(after) <= risk.BENCHMARK_BROADCAST_MAX_ROWS
     if _same_rows(store, SEED, seed):
-        added, removed = new.join(after, key, "left_semi").select(key), bars.join(after, key, "left_anti").select(key)
+        was, now = (returns.in_series(df.select(key), rows, key).withColumn(name, F.lit(True)) for df, name in ((bars, "was"), (after, "now")))
+        changed = stash(was.join(now, key, "full").filter("was IS NULL OR now IS NULL"))
+        added, removed = changed.filter("was IS NULL").select(key), changed.filter("now IS NULL").select(key)
         ranges = stash(risk.changed_ranges(mart, added, removed))
         volatility = risk.updated_volatility(mart, clean, ranges, store.read(SEED), broadcast_benchmark=small)
     else:
@@ -277,7 +279,18 @@ def refresh_increment(store: TableStore, landed: DataFrame, requests: DataFrame,
     updated = store.write(VOLATILITY, volatility, ORDER[VOLATILITY])
     result = store.spark.read.parquet(updated)
     store.point_together({RAW: (merged, after.count()), VOLATILITY: (updated, result.count())})
-    return result.join(mart.select(key).distinct(), key, "left_anti").select(result.columns)
+    return _not_in(result, mart, rows)
+
+
+def _not_in(df: DataFrame, published: DataFrame, rows: int) -> DataFrame:
+    """Rows of ``df`` whose symbol and date ``published`` lacks; no task joins more of them as the tables grow.
+
+    ``rows`` is about how many there are. Spark would move an anti join below the
+    dealing-out of its rows, so this is an outer join.
+    """
+    key = ("symbol", "date")
+    known = returns.in_series(published.select(*key), rows, key).distinct().withColumn("known", F.lit(True))
+    return returns.in_series(df, rows, key).join(known, [*key], "left").filter("known IS NULL").select(df.columns)
 
 
 def volatility_alerts(store: TableStore, bars: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 from support import data_dir
@@ -38,6 +39,28 @@ def test_windows_over_series_get_tasks_by_the_number_of_rows(spark, written, mon
     assert dealt and [x for x in dealt if "REPARTITION_BY_NUM" not in x] == []
 
 
+def test_an_increment_joins_keys_in_tasks_by_the_number_of_rows(spark, written, monkeypatch, scratch_dir):
+    monkeypatch.setattr(returns, "ROWS_PER_TASK", 1000)
+    inp, store = Inputs(spark, data_dir("sf0.001")), TableStore(spark, f"{scratch_dir}/wh")
+    early = "landed_at < timestamp_ntz'2026-01-02 00:00:00'"
+    jobs.refresh_upstream(store, jobs.ingest_bars(store, inp.quotes().filter(early), inp.requests()), inp.seed(), "log")
+    written.clear()
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for large tables
+    try:
+        written.append(plan(jobs.refresh_increment(store, inp.quotes().filter(f"not {early}"), inp.requests(), inp.seed())))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    sides = []
+    for lines in written:
+        for i, line in enumerate(lines):
+            if re.search(r"SortMergeJoin \[symbol#\d+, date#\d+\]", line):
+                depth = line.index("SortMergeJoin")
+                children = [j for j in range(i + 1, len(lines)) if lines[j][depth:depth + 2] in (":-", "+-")][:2]
+                sides += [next(x for x in lines[j:] if "Exchange" in x) for j in children]
+    assert len(sides) == 6 and [x for x in sides if "REPARTITION_BY_NUM" not in x] == []
+
+
 def test_keys_of_stored_tables_are_dealt_out_before_they_are_counted(spark, monkeypatch):
     monkeypatch.setattr(returns, "ROWS_PER_TASK", 10)
     bars = spark.range(95).selectExpr("concat('S', id % 5) AS symbol", "date_add(DATE'2025-01-01', CAST(id / 5 AS INT)) AS date",
